@@ -280,3 +280,7 @@ SELECT batch_id, word,
                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS count
 FROM per_batch
 """
+
+RUNNING_COUNTS_PER_WORD_SQL = f"""
+SELECT word, count FROM ({RUNNING_WORD_COUNT_SQL})
+"""

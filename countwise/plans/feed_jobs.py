@@ -40,3 +40,7 @@ FROM sentence_lines CROSS JOIN (SELECT range AS batch_id FROM range(1, 10)) b
 BATCHES_OF_THREE_SQL = f"""
 SELECT line_id, ordinal, batch_id, sentence FROM ({DUCKDB_BATCHES_OF_THREE})
 """
+
+BATCH_NUMBERS_SQL = f"""
+SELECT line_id, ordinal, batch_id FROM ({DUCKDB_BATCHES_OF_THREE})
+"""
