@@ -99,7 +99,7 @@ def running_count(lines: DataFrame, order_col: str = "ordinal", id_col: str = "l
 def batch_word_counts(batched: DataFrame, text_col: str = "sentence",
                       batch_col: str = "batch_id") -> DataFrame:
     """(batch_id, word, count): tokens of each word within each batch."""
-    toks = split_words(batched, text_col, keep=[batch_col])
+    toks = split_words(spread(batched), text_col, keep=[batch_col])
     return keyed_count(toks, [batch_col, "word"])
 
 
@@ -217,7 +217,9 @@ def run_cumulative_counts_by_batch(spark: SparkSession, tables_dir: str) -> Data
     lines = read_table(spark, tables_dir, "sentence_lines")
     batched = fixed_batches(lines.select("ordinal", "sentence"))
     per_batch = batch_word_counts(batched)
-    return cumulative_counts(per_batch, batches_per_bucket=ROWS_PER_BUCKET // 3)
+    per_bucket = ROWS_PER_BUCKET // 3
+    batches = -(-lines.count() // 3)
+    return cumulative_counts(per_batch, batches_per_bucket=per_bucket if batches > per_bucket else None)
 
 
 def run_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,8 +81,10 @@ def fold_groups(df: DataFrame, keys: list[str], fold: Fold, out_schema: str) ->
     """Fold the rows of every ``keys`` group with ``fold``.
 
     Phase one folds each partition's rows into one partial state per group it
-    holds; phase two merges a group's partial states (one per partition at
-    most) and finishes. Only states are shuffled.
+    holds; the states are then hash-partitioned by key, and phase two merges
+    each group's partial states (one per input partition at most) and
+    finishes, one Python pass per partition rather than one call per group.
+    Only states are shuffled.
     """
     key_fields = [df.schema[k] for k in keys]
     out_names = [f.name for f in StructType.fromDDL(out_schema).fields]
@@ -103,16 +105,21 @@ def fold_groups(df: DataFrame, keys: list[str], fold: Fold, out_schema: str) ->
                                columns=[*keys, "_state"])
             yield out
 
-    def finish(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        key = tuple(None if pd.isna(v) else v for v in key)
-        state = None
-        for blob in pdf["_state"]:
-            part = pickle.loads(blob)
-            state = part if state is None else fold.merge(state, part)
-        return pd.DataFrame(list(fold.finish(key, state)), columns=out_names)
+    def merge_finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict[tuple, Any] = {}
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                key = tuple(None if pd.isna(v) else v for v in row[:-1])
+                part = pickle.loads(row[-1])
+                state = states.get(key)
+                states[key] = part if state is None else fold.merge(state, part)
+        out = [t for key, state in states.items() for t in fold.finish(key, state)]
+        yield pd.DataFrame(out, columns=out_names)
 
+    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     return (df.mapInPandas(partials, partial_schema)
-            .groupBy(*keys).applyInPandas(finish, out_schema))
+            .repartition(int(parts), *keys)
+            .mapInPandas(merge_finish, out_schema))
 
 
 # ---------------------------------------------------------------- jobs

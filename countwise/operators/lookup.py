@@ -121,7 +121,11 @@ def lookup_at_time(requests: DataFrame, lines: DataFrame,
               .unionByName(toks.select("word", F.col("asked_at").alias("t"), F.lit(1).alias("kind"),
                                        F.lit(0).cast("bigint").alias("w"), "request_id", "index")))
     events = events.withColumn("_tm", F.unix_micros(F.col("t").cast("timestamp")))
-    tagged, buckets = order_buckets(events, "_tm", rows_per_bucket)
+    # a word has at most one data event per line and one event per request
+    # token, so line and request counts bound its time line; they size the
+    # buckets without computing the events twice
+    bound = lines.count() + requests.count()
+    tagged, buckets = order_buckets(events, "_tm", rows_per_bucket, rows=bound)
     summed = running_sum(tagged, ["word"], ["_tm", "kind"], "w", "_upto",
                          "_bucket" if buckets > 1 else None)
     return (summed.where(F.col("kind") == 1)
