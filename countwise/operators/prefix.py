@@ -12,9 +12,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+AGGREGATES = {"sum": F.sum, "max": F.max}
+
+
 def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: str | Column,
-                out_col: str, bucket_col: str | None = None) -> DataFrame:
-    """Inclusive running sum of ``value`` per key, in ``order_cols`` order.
+                out_col: str, bucket_col: str | None = None, agg: str = "sum",
+                exclusive: bool = False) -> DataFrame:
+    """Running sum (or max, with ``agg="max"``) of ``value`` per key, in
+    ``order_cols`` order; inclusive of the row itself unless ``exclusive``.
 
     A plain window sorts all rows of a key in one task, so a key holding a
     third of the data would stall the job. With ``bucket_col`` (a number that
@@ -23,25 +28,30 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: st
     one row per key and bucket), and the two are joined back. Without it a
     plain window is used, which suits inputs small enough for one task per key.
     """
+    fn = AGGREGATES[agg]
     val = F.col(value) if isinstance(value, str) else value
     order = [F.col(c) for c in order_cols]
+    end = -1 if exclusive else Window.currentRow
     if bucket_col is None:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out_col, F.sum(val).over(w))
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        return df.withColumn(out_col, fn(val).over(w))
     part = keys + [bucket_col]
-    w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_local_sum", F.sum(val).over(w_local))
-    totals = df.groupBy(*part).agg(F.sum(val).alias("_bucket_sum"))
+    w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    local = df.withColumn("_local_sum", fn(val).over(w_local))
+    totals = df.groupBy(*part).agg(fn(val).alias("_bucket_sum"))
     w_prev = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*part, F.coalesce(F.sum("_bucket_sum").over(w_prev),
-                                              F.lit(0)).alias("_offset"))
+    offset = fn("_bucket_sum").over(w_prev)
+    offsets = totals.select(*part, (F.coalesce(offset, F.lit(0)) if agg == "sum" else offset)
+                            .alias("_offset"))
     offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in part], "_offset")
     renamed = offsets
     cond = reduce(lambda a, b: a & b,
                   [local[c].eqNullSafe(renamed[f"_o_{c}"]) for c in part])
     joined = local.join(renamed, cond, "inner")
-    return (joined.withColumn(out_col, F.col("_local_sum") + F.col("_offset"))
+    if agg == "sum":
+        combined = F.coalesce(F.col("_local_sum"), F.lit(0)) + F.col("_offset")
+    else:
+        combined = F.greatest(F.col("_local_sum"), F.col("_offset"))
+    return (joined.withColumn(out_col, combined)
             .drop("_local_sum", "_offset", *[f"_o_{c}" for c in part]))
