@@ -11,19 +11,30 @@ from pyspark.sql import functions as F
 
 from countwise.functions.text import RECORD_SEP, guard_separator, kv_line
 
+# Text readers skip a byte-order mark at the very start of a file. When the
+# first record of a file begins with U+FEFF, a marker record (U+001F alone) is
+# written before it and dropped again on read; a record equal to the marker
+# fails the write.
+FILE_START = "\x1f"
+BOM = "\ufeff"
+_ROW_IN_PARTITION = (1 << 33) - 1
+
 
 def write_records(lines: DataFrame | Column, path: str, mode: str = "overwrite",
                   sep: str = RECORD_SEP, df: DataFrame | None = None) -> None:
     """Write a one-column frame of strings as text records."""
     frame = lines if isinstance(lines, DataFrame) else df.select(lines)
-    col = frame.columns[0]
-    (frame.select(guard_separator(F.col(col)).alias("value"))
-     .write.mode(mode).option("lineSep", sep).text(path))
+    value = guard_separator(F.col(frame.columns[0]), sep)
+    value = F.when(value == FILE_START,
+                   F.raise_error(F.lit("a text record equals the file-start marker"))).otherwise(value)
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION)) == 0
+    value = F.when(first & value.startswith(BOM), F.concat(F.lit(FILE_START + sep), value)).otherwise(value)
+    frame.select(value.alias("value")).write.mode(mode).option("lineSep", sep).text(path)
 
 
 def read_records(spark: SparkSession, path: str, sep: str = RECORD_SEP) -> DataFrame:
     """Read text records written by :func:`write_records` as one ``value`` column."""
-    return spark.read.option("lineSep", sep).text(path)
+    return spark.read.option("lineSep", sep).text(path).where(F.col("value") != F.lit(FILE_START))
 
 
 def write_report(counts: DataFrame, path: str, key: str = "word", value: str = "count") -> None:

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from countwise.functions.text import RECORD_SEP
-from countwise.sinks.text import write_records
+from countwise.sinks.text import read_records, write_records
 
 EpochHook = Callable[[int], None]
 
@@ -62,7 +61,7 @@ class TextEpochLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         try:
-            return spark.read.option("lineSep", RECORD_SEP).text(self.path)
+            return read_records(spark, self.path)
         except AnalysisException:
             return _empty(spark, "value STRING, epoch INT")
 

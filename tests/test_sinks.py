@@ -5,10 +5,14 @@ from countwise.sinks.text import read_records, read_report, write_records, write
 
 
 def test_records_round_trip_line_breaks(spark, scratch):
-    texts = ["a\nb", "", "x\r\ny", "=", "a=b=3", "﻿bom", "tab\there"]
+    texts = ["a\nb", "", "x\r\ny", "=", "a=b=3", "\ufeffbom", "tab\there"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     write_records(df, f"{scratch}/r")
     assert sorted(r.value for r in read_records(spark, f"{scratch}/r").collect()) == sorted(texts)
+    # a byte-order mark opening every file still reads back
+    boms = spark.createDataFrame([("\ufeffa",), ("\ufeffb",)], "t string").repartition(2)
+    write_records(boms, f"{scratch}/bom")
+    assert sorted(r.value for r in read_records(spark, f"{scratch}/bom").collect()) == ["\ufeffa", "\ufeffb"]
 
 
 def test_report_parses_at_last_equals(spark, scratch):
