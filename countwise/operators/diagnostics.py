@@ -21,8 +21,8 @@ def stale_count_updates(updates: DataFrame, rows_per_bucket: int = ROWS_PER_BUCK
     """(word, task, updates, stale): per word and sending task, the distinct
     updates and those whose count is below a count the task already sent
     (earlier ``emitted_at``, ties broken by ``update_id``)."""
-    ups = (updates.dropDuplicates(["update_id"])
-           .select("update_id", "task", "word", "count", "emitted_at")
+    # rows with equal update_id are copies, so a hash distinct removes them
+    ups = (updates.select("update_id", "task", "word", "count", "emitted_at").distinct()
            .withColumn("_tm", F.unix_micros(F.col("emitted_at").cast("timestamp"))))
     tagged, buckets = order_buckets(ups, "_tm", rows_per_bucket)
     seen = running_sum(tagged, ["word", "task"], ["_tm", "update_id"], "count", "_before",

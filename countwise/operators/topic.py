@@ -25,8 +25,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); redelivered copies are equal rows."""
-    return messages.dropDuplicates(MESSAGE_ID)
+    """One row per (topic, partition, offset).
+
+    Redelivered copies are equal rows, so a plain ``distinct`` over the
+    selected columns (which include the message id) removes them with a hash
+    aggregate; ``dropDuplicates`` would keep ``first()`` of binary columns
+    and fall back to a sort-based aggregate.
+    """
+    return messages.distinct()
 
 
 def topic_key_counts(messages: DataFrame) -> DataFrame:

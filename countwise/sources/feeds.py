@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Rows per ordering bucket. A bucket is ranked by one task, so this bounds the
 # rows any single window task sorts.
-ROWS_PER_BUCKET = 1 << 20
+ROWS_PER_BUCKET = 250_000
 
 
 def repeat_feed(df: DataFrame, copies: int = 3, copy_col: str = "copy") -> DataFrame:
