@@ -6,7 +6,7 @@ contain line breaks. A record holding the separator itself fails the write.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.text import RECORD_SEP, guard_separator, kv_line
@@ -20,16 +20,15 @@ BOM = "\ufeff"
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def write_records(lines: DataFrame | Column, path: str, mode: str = "overwrite",
-                  sep: str = RECORD_SEP, df: DataFrame | None = None) -> None:
+def write_records(lines: DataFrame, path: str, mode: str = "overwrite",
+                  sep: str = RECORD_SEP) -> None:
     """Write a one-column frame of strings as text records."""
-    frame = lines if isinstance(lines, DataFrame) else df.select(lines)
-    value = guard_separator(F.col(frame.columns[0]), sep)
+    value = guard_separator(F.col(lines.columns[0]), sep)
     value = F.when(value == FILE_START,
                    F.raise_error(F.lit("a text record equals the file-start marker"))).otherwise(value)
     first = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION)) == 0
     value = F.when(first & value.startswith(BOM), F.concat(F.lit(FILE_START + sep), value)).otherwise(value)
-    frame.select(value.alias("value")).write.mode(mode).option("lineSep", sep).text(path)
+    lines.select(value.alias("value")).write.mode(mode).option("lineSep", sep).text(path)
 
 
 def read_records(spark: SparkSession, path: str, sep: str = RECORD_SEP) -> DataFrame:

@@ -36,17 +36,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def duck():
-    import duckdb
-    return duckdb
-
-
-def duck_rows(sql: str, tables_dir: str, names: list[str]):
-    import duckdb
-    con = duckdb.connect()
-    for name in names:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con.execute(sql).fetchall()
