@@ -56,6 +56,29 @@ def unmatched_batch_users(users: DataFrame, codes: DataFrame) -> DataFrame:
             .select("batch_id", "record_id", "user_id", "sex_id"))
 
 
+def batch_join_coverage(users: DataFrame, codes: DataFrame) -> DataFrame:
+    """(batch_id, users, matched_users, duplicate_codes, joined_rows) per batch
+    with user rows: how many users found their code, how many code rows repeat
+    an earlier (batch, sex_id), and how many rows the batch join produces."""
+    code_counts = codes.groupBy("batch_id", "sex_id").agg(F.count(F.lit(1)).alias("_copies"))
+    per_user = users.select("batch_id", "sex_id").join(code_counts, ["batch_id", "sex_id"], "left")
+    user_side = per_user.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count("_copies").alias("matched_users"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("joined_rows"))
+    dupes = code_counts.groupBy("batch_id").agg(
+        F.sum(F.col("_copies") - 1).cast("bigint").alias("duplicate_codes"))
+    return (user_side.join(dupes, "batch_id", "left")
+            .select("batch_id", "users", "matched_users",
+                    F.coalesce("duplicate_codes", F.lit(0)).cast("bigint").alias("duplicate_codes"),
+                    "joined_rows"))
+
+
+def run_batch_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batch_join_coverage(read_table(spark, tables_dir, "user_records"),
+                               read_table(spark, tables_dir, "code_records"))
+
+
 def run_stale_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stale_count_updates(read_table(spark, tables_dir, "count_updates"))
 
@@ -93,6 +116,18 @@ SELECT topic, partition, count(*)::BIGINT AS messages,
 FROM s GROUP BY topic, partition
 """
 
+BATCH_JOIN_COVERAGE_SQL = """
+WITH c AS (SELECT batch_id, sex_id, count(*) AS copies FROM code_records GROUP BY batch_id, sex_id),
+u AS (SELECT u.batch_id, count(*)::BIGINT AS users, count(c.copies)::BIGINT AS matched_users,
+             coalesce(sum(c.copies), 0)::BIGINT AS joined_rows
+      FROM user_records u LEFT JOIN c ON u.batch_id = c.batch_id AND u.sex_id = c.sex_id
+      GROUP BY u.batch_id),
+d AS (SELECT batch_id, sum(copies - 1)::BIGINT AS duplicate_codes FROM c GROUP BY batch_id)
+SELECT u.batch_id, users, matched_users, coalesce(duplicate_codes, 0)::BIGINT AS duplicate_codes,
+       joined_rows
+FROM u LEFT JOIN d ON u.batch_id = d.batch_id
+"""
+
 UNMATCHED_BATCH_USERS_SQL = """
 SELECT u.batch_id, u.record_id, u.user_id, u.sex_id FROM user_records u
 WHERE NOT EXISTS (SELECT 1 FROM code_records c WHERE c.batch_id = u.batch_id AND c.sex_id = u.sex_id)

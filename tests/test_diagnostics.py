@@ -8,6 +8,11 @@ def test_diagnostics_match_sql(spark, sf001):
     assert_matches_sql(dg.run_stale_count_updates(spark, sf001), dg.STALE_UPDATES_SQL, sf001)
     assert_matches_sql(dg.run_topic_partition_lateness(spark, sf001), dg.PARTITION_LATENESS_SQL, sf001)
     assert_matches_sql(dg.run_unmatched_batch_users(spark, sf001), dg.UNMATCHED_BATCH_USERS_SQL, sf001)
+    coverage = dg.run_batch_join_coverage(spark, sf001)
+    assert_matches_sql(coverage, dg.BATCH_JOIN_COVERAGE_SQL, sf001)
+    joined = spark.read.parquet(f"{sf001}/user_records.parquet").join(
+        spark.read.parquet(f"{sf001}/code_records.parquet"), ["batch_id", "sex_id"]).count()
+    assert coverage.groupBy().sum("joined_rows").first()[0] == joined
 
 
 def test_bucketed_running_max_matches_sql(spark, sf001):

@@ -58,3 +58,16 @@ def test_plans_stay_on_the_jvm_and_push_filters(spark, sf001):
         assert "Python" not in plan and "ArrowEval" not in plan
     scan = _plan(counts.word_counts(_lines(spark, sf001)))
     assert "ReadSchema: struct<sentence:string>" in scan
+
+
+def test_hot_word_is_split_over_buckets(spark):
+    # one word makes up a third of all tokens
+    rows = [(i, i * 2, f"hot w{i % 17} x{i % 5}") for i in range(3000)]
+    lines = spark.createDataFrame(rows, "line_id long, ordinal long, sentence string")
+    got = counts.running_count(lines, rows_per_bucket=200)
+    plan = _plan(got)
+    assert "hashpartitioning(word" in plan and "_bucket" in plan
+    hot = sorted(r["count"] for r in got.where("word = 'hot'").collect())
+    assert hot == list(range(1, 3001))
+    per_line = {r.line_id: r["count"] for r in got.where("word = 'hot'").collect()}
+    assert all(per_line[i] == i + 1 for i in range(3000))
