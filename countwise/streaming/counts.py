@@ -79,7 +79,8 @@ def start_stream_running_count(lines: DataFrame, out_dir: str, on_epoch: EpochHo
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.select("line_id", "ordinal", "sentence").persist()
         local = running_count(batch, rows_per_bucket=rows_per_bucket)
-        prior = totals.view(spark, before=epoch).withColumnRenamed("count", "_prior")
+        prior = totals.view(spark, before=epoch, only=local.select("word")).withColumnRenamed(
+            "count", "_prior")
         counted = (local.join(prior, "word", "left")
                    .select("line_id", "index", "word",
                            (F.col("count") + F.coalesce("_prior", F.lit(0))).alias("count")))

@@ -95,21 +95,31 @@ class KeyedChangelog:
             index = index.where(F.col("upto") < F.lit(int(before)))
         return index.agg(F.max("upto")).first()[0]
 
-    def view(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The latest row of every key written in epochs before ``before`` (all if None)."""
-        upto = self._snapshot_upto(spark, before)
+    def view(self, spark: SparkSession, before: int | None = None,
+             only: DataFrame | None = None, snapshot_before: int | None = None) -> DataFrame:
+        """The latest row of every key written in epochs before ``before`` (all
+        if None). With ``only`` (a frame of non-null keys), just those keys:
+        the rows are cut by a semi-join before the latest-row aggregation.
+        ``snapshot_before`` limits which snapshot may be used (default: any
+        before ``before``)."""
+        upto = self._snapshot_upto(spark, before if snapshot_before is None else snapshot_before)
         changes = self.changes.read(spark, before)
         if upto is not None:
             changes = changes.where(F.col("epoch") > F.lit(upto))
             snap = spark.read.parquet(f"{self.path}/snapshots/upto={upto}").withColumn(
                 "epoch", F.lit(upto))
             changes = changes.unionByName(snap.select(*changes.columns))
+        if only is not None:
+            changes = changes.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
         latest = changes.groupBy(*self.keys).agg(
             F.max_by(F.struct(*self.values), "epoch").alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        self.view(spark, before=upto + 1).write.mode("overwrite").parquet(
+        """Snapshot the view through epoch ``upto``, built from an older
+        snapshot, so a rerun of epoch ``upto`` rebuilds its snapshot from the
+        rewritten changes."""
+        self.view(spark, before=upto + 1, snapshot_before=upto).write.mode("overwrite").parquet(
             f"{self.path}/snapshots/upto={int(upto)}")
         spark.createDataFrame([(int(upto),)], "upto INT").write.mode("append").parquet(
             f"{self.path}/snapshot_index")

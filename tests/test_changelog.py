@@ -1,0 +1,18 @@
+from countwise.streaming.epochs import KeyedChangelog
+
+
+def test_latest_row_per_key_with_compaction(spark, scratch):
+    table = KeyedChangelog(f"{scratch}/t", ["word"], ["count"], "word STRING, count BIGINT",
+                           compact_every=2)
+    epochs = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), (None, 7)], [("b", 4)], [("a", 9)]]
+    for e, rows in enumerate(epochs):
+        table.write(spark.createDataFrame(rows, "word string, count long"), e)
+    view = {r.word: r["count"] for r in table.view(spark).collect()}
+    assert view == {"a": 9, "b": 4, "c": 5, None: 7}
+    before3 = {r.word: r["count"] for r in table.view(spark, before=3).collect()}
+    assert before3 == {"a": 2, "b": 1, "c": 5, None: 7}
+    only = spark.createDataFrame([("a",), ("c",)], "word string")
+    assert {r.word: r["count"] for r in table.view(spark, only=only).collect()} == {"a": 9, "c": 5}
+    # rewriting an epoch replaces it, as a rerun micro-batch does
+    table.write(spark.createDataFrame([("a", 3)], "word string, count long"), 4)
+    assert {r.word: r["count"] for r in table.view(spark).collect()}["a"] == 3

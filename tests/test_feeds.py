@@ -32,15 +32,22 @@ def test_repeat_feed_zero(spark):
     assert sorted(r.copy for r in repeat_feed(df, 2).collect()) == [1, 2]
 
 
+def _multiset(df):
+    return collections.Counter(tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r)
+                               for r in df.collect())
+
+
 def test_layouts(spark, sf001, scratch):
+    source = _multiset(spark.read.parquet(f"{sf001}/topic_messages.parquet"))
     even = rp.run_repartition_even(spark, sf001, out_dir=scratch)
+    assert _multiset(even) == source
     sizes = collections.Counter(r.f for r in even.select(F.input_file_name().alias("f")).collect())
     mean = sum(sizes.values()) / 64
     assert len(sizes) == 64 and all(abs(s - mean) <= 0.1 * mean for s in sizes.values())
     by_key = rp.run_repartition_by_key(spark, sf001, out_dir=scratch)
     files = by_key.select("key", F.input_file_name().alias("f")).distinct().groupBy("key").count()
     assert files.where("count > 1").count() == 0
-    assert by_key.count() == spark.read.parquet(f"{sf001}/topic_messages.parquet").count()
+    assert _multiset(by_key.select(*even.columns)) == source
 
 
 def test_replace_single_batch(spark, scratch):
@@ -57,7 +64,9 @@ def test_replace_single_batch(spark, scratch):
 
 def test_custom_surface(spark, sf001):
     rows = custom.run_custom_row_filter(spark, sf001).collect()
-    assert rows and all(len(r.tel) == 11 and r.tel.isdigit() and r.tel[0] == "1" for r in rows)
+    users = spark.read.parquet(f"{sf001}/user_records.parquet").collect()
+    want = [u for u in users if u.tel is not None and len(u.tel) == 11 and u.tel.isdigit() and u.tel[0] == "1"]
+    assert sorted(r.record_id for r in rows) == sorted(u.record_id for u in want)
     assert_matches_sql(custom.run_custom_batch_fold(spark, sf001), custom.DELIVERY_FOLD_SQL, sf001)
     df = spark.createDataFrame([(1, "a b"), (2, None)], "id long, s string")
     out = custom.flat_map(df, lambda row: [(w,) for w in (row["s"] or "").split()], "w string")
