@@ -23,13 +23,14 @@ def persist_batches(df: DataFrame, path: str, batch_col: str = "batch_id",
                     group_size: int = GROUP_SIZE, files: int | None = None) -> None:
     """Write whole batches; every batch group written replaces the stored one.
 
-    Range partitioning on the batch id gives each task a run of consecutive
-    batches, so each task writes few folders, and rows are sorted by batch id
-    within each file. Only the batch groups present in ``df`` are replaced
+    Range partitioning on the batch id (into ``files`` parts, by default the
+    shuffle partition count sized for the data) gives each task a run of
+    consecutive batches, so each task writes few folders, and rows are sorted
+    by batch id within each file. Only the batch groups present in ``df`` are replaced
     (dynamic partition overwrite), so ``df`` must hold every batch of the
     groups it touches; use :func:`replace_batches` to rewrite single batches.
     """
-    parts = files or df.sparkSession.sparkContext.defaultParallelism
+    parts = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (_grouped(df, batch_col, group_size)
                 .repartitionByRange(parts, batch_col)
                 .sortWithinPartitions(batch_col))

@@ -124,10 +124,16 @@ def run_stream_fixed_batches(spark: SparkSession, tables_dir: str,
     return stream_fixed_batches(spark, table_path(tables_dir, "sentence_lines"), out)
 
 
+def run_custom_batch_writer_on(spark: SparkSession, source: str, out_dir: str,
+                               max_files_per_trigger: int = 1) -> DataFrame:
+    """Sentence lines at ``source`` streamed to a per-micro-batch writer;
+    returns what it stored, with each row's micro-batch id in ``epoch``."""
+    lines = stream_table(spark, source, "sentence_lines", max_files_per_trigger)
+    run_available(each_batch(lines, epoch_folder_writer(f"{out_dir}/batches"), f"{out_dir}/checkpoint"))
+    return spark.read.parquet(f"{out_dir}/batches")
+
+
 def run_custom_batch_writer(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    """Sentence lines streamed to a per-micro-batch writer; returns what it stored."""
     out = out_dir or job_dir(spark, "custom_batch_writer")
-    lines = stream_table(spark, table_path(tables_dir, "sentence_lines"), "sentence_lines", 1)
-    run_available(each_batch(lines, epoch_folder_writer(f"{out}/batches"), f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/batches")
+    return run_custom_batch_writer_on(spark, table_path(tables_dir, "sentence_lines"), out)
