@@ -1,4 +1,4 @@
-"""SQL fragments for DuckDB reference queries that test the jobs."""
+"""SQL fragments for the DuckDB statements that test the jobs."""
 
 # DuckDB form of the ASCII-space tokenizer. ``rtrim`` needs its second
 # argument, since the one-argument form strips more than U+0020.

@@ -234,7 +234,7 @@ def run_approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame
     return approx_distinct(split_words(spread(lines.select("sentence")), keep=[]), "word")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------ DuckDB statements of the same results, for tests
 
 SPLIT_WORDS_SQL = f"""
 SELECT line_id, unnest({duck_tokens('sentence')}) AS word FROM sentence_lines

@@ -109,7 +109,7 @@ def run_user_record_tap(spark: SparkSession, tables_dir: str,
     return tapped
 
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------ DuckDB statements of the same results, for tests
 
 TEL_PREFIX_186_SQL = """
 SELECT record_id, batch_id, user_id, name, sex_id, tel FROM user_records

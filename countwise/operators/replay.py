@@ -125,7 +125,7 @@ def run_opaque_state_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opaque_state(_deliveries(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------ DuckDB statements of the same results, for tests
 
 _CONTRIBUTIONS = """
 SELECT batch_id, attempt, word, sum(n) AS n FROM batch_deliveries GROUP BY batch_id, attempt, word

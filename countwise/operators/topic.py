@@ -130,7 +130,7 @@ def topic_word_counts(messages: DataFrame, topic: str = "wordfeed") -> DataFrame
     return keyed_count(words, ["word"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------ DuckDB statements of the same results, for tests
 
 TOPIC_KEY_COUNTS_SQL = """
 WITH m AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", key

@@ -64,7 +64,7 @@ def run_lookup_at_request_time(spark: SparkSession, tables_dir: str) -> DataFram
     return lookup.lookup_at_time(requests, lines)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------ DuckDB statements of the same results, for tests
 
 _REQUEST_TOKENS = f"""
 SELECT request_id, args, asked_at, unnest(range(len(t)))::INTEGER AS index, unnest(t) AS word

@@ -2,7 +2,7 @@ from countwise.operators import relational as rel
 from countwise.sinks.text import read_records
 from helpers import assert_matches_sql, duck_rows
 
-USERS = [  # user rows of a small batched stream; phone digits are placeholders
+USERS = [  # made up for the test; phone digits are placeholders
     (1, 1, "1", "Jack", "1", "186-0001"),
     (2, 1, "2", "Tome", "2", "151-0002"),
     (3, 1, "3", "Lay", "2", "186-0003"),

@@ -5,6 +5,7 @@ from countwise.sinks.text import read_records, read_report, write_records, write
 
 
 def test_records_round_trip_line_breaks(spark, scratch):
+    # made up for the test: line breaks, '=' and a byte-order mark inside records
     texts = ["a\nb", "", "x\r\ny", "=", "a=b=3", "\ufeffbom", "tab\there"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     write_records(df, f"{scratch}/r")

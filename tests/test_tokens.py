@@ -39,6 +39,7 @@ def test_split_rows_and_positions(spark):
 
 
 def test_utf8_decoding_replaces_bad_bytes(spark):
+    # deliberately corrupted byte strings, made up for the test
     cases = [b"hi", b"\xc3\xa9", b"a\xff", b"", b"\xef\xbb\xbfA", b"\xe2\x82", b"\xed\xa0\x80",
              b"\xf4\x90\x80\x80", b"\xe0\x80\x8fA", None]
     df = spark.createDataFrame([(c,) for c in cases], "b binary")
