@@ -73,7 +73,7 @@ def test_fixed_batches_and_per_batch_counts_survive_restart(spark, small, scratc
 
 def test_update_report_keeps_greatest(spark, small, scratch):
     feed = _feed(spark, small, "count_updates", "emitted_at", scratch)
-    got = sc.update_stream_report(spark, feed, f"{scratch}/updates")
+    got = _restart(sc.update_stream_report, spark, feed, f"{scratch}/updates")
     want = counts.keyed_max(_table(spark, small, "count_updates"))
     assert norm_rows(got.collect()) == norm_rows(want.collect())
     lines = read_records(spark, f"{scratch}/updates/report").collect()
@@ -85,7 +85,7 @@ def test_topic_streams(spark, small, scratch):
     # every message delivered again in a later file
     doubled = msgs.unionByName(msgs.where("offset % 5 = 0"))
     feed = stage_feed(spark, doubled, "timestamp", 3, f"{scratch}/feed_topic")
-    got = sc.stream_topic_word_count(spark, feed, f"{scratch}/topic_words")
+    got = _restart(sc.stream_topic_word_count, spark, feed, f"{scratch}/topic_words")
     assert norm_rows(got.collect()) == norm_rows(topic_word_counts(msgs).collect())
     archived = _restart(st.topic_stream_archive, spark, feed, f"{scratch}/archive")
     want = collections.Counter(
