@@ -111,9 +111,10 @@ class KeyedChangelog:
             changes = changes.unionByName(snap.select(*changes.columns))
         if only is not None:
             changes = changes.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
-        latest = changes.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*self.values), "epoch").alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
+        # a key is written at most once per epoch, so each value's max_by over
+        # the epoch picks the same latest row; plain columns keep the buffers
+        # fixed-width, which lets Spark use a hash aggregate
+        return changes.groupBy(*self.keys).agg(*[F.max_by(v, "epoch").alias(v) for v in self.values])
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Snapshot the view through epoch ``upto``, built from an older

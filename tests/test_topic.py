@@ -75,3 +75,16 @@ def test_topic_to_text_from_saved_positions(spark, sf001, scratch):
     assert collections.Counter((r.partition, r.offset, r.text) for r in rows.collect()) == want
     texts = collections.Counter(r.value for r in read_records(spark, f"{scratch}/text").collect())
     assert texts == collections.Counter(t for _, _, t in want.elements())
+
+
+def test_resume_map_for_the_bus_reader(spark, sf001):
+    import json
+
+    from countwise.sources.topic import starting_offsets_json
+    msgs = spark.read.parquet(f"{sf001}/topic_messages.parquet")
+    saves = spark.read.parquet(f"{sf001}/topic_offsets.parquet")
+    starts = topic.start_positions(msgs, saves, "archiver", "wordfeed")
+    positions = json.loads(starting_offsets_json(starts, "wordfeed"))
+    assert set(positions) == {"wordfeed"}
+    assert {int(p): o for p, o in positions["wordfeed"].items()} == {
+        r.partition: r.start_offset for r in starts.collect()}
