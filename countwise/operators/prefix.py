@@ -1,4 +1,4 @@
-"""Running sums per key that stay parallel when one key holds most rows."""
+"""Running sums and maxima per key that stay parallel when one key holds most rows."""
 
 from __future__ import annotations
 
@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 AGGREGATES = {"sum": F.sum, "max": F.max}
 
 
@@ -34,7 +30,8 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: st
     end = -1 if exclusive else Window.currentRow
     if bucket_col is None:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-        return df.withColumn(out_col, fn(val).over(w))
+        running = fn(val).over(w)
+        return df.withColumn(out_col, F.coalesce(running, F.lit(0)) if agg == "sum" else running)
     part = keys + [bucket_col]
     w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = df.withColumn("_local_sum", fn(val).over(w_local))
@@ -45,10 +42,9 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: st
     offsets = totals.select(*part, (F.coalesce(offset, F.lit(0)) if agg == "sum" else offset)
                             .alias("_offset"))
     offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in part], "_offset")
-    renamed = offsets
-    cond = reduce(lambda a, b: a & b,
-                  [local[c].eqNullSafe(renamed[f"_o_{c}"]) for c in part])
-    joined = local.join(renamed, cond, "inner")
+    # null keys are keys too, so the join compares them null-safely
+    cond = reduce(lambda a, b: a & b, [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in part])
+    joined = local.join(offsets, cond, "inner")
     if agg == "sum":
         combined = F.coalesce(F.col("_local_sum"), F.lit(0)) + F.col("_offset")
     else:
