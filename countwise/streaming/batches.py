@@ -37,6 +37,9 @@ def number_micro_batch(batch: DataFrame, progress: EpochLog, epoch: int, size: i
 def start_stream_fixed_batches(lines: DataFrame, out_dir: str, size: int = 3,
                                on_epoch: EpochHook | None = None,
                                trigger: dict | None = None) -> StreamingQuery:
+    """(line_id, ordinal, batch_id) for lines arriving in ordinal order, the
+    numbering continuing across micro-batches and restarts: each epoch records
+    how many rows it numbered, and the next epoch starts after their sum."""
     spark = lines.sparkSession
     out = EpochLog(f"{out_dir}/batches", NUMBERED_DDL)
     progress = _numbering(out_dir)
