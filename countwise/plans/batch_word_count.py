@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from countwise.functions.sql import DUCKDB_BATCHES_OF_THREE, duck_tokens
 from countwise.operators.counts import batch_word_counts
 from countwise.session import job_dir
-from countwise.sinks.batches import commit_audit, persist_batches, read_batches
+from countwise.sinks.batches import persist_batches, read_audit, read_batches, write_audit
 from countwise.sources.feeds import fixed_batches
 from countwise.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def batch_word_count(lines: DataFrame, out_dir: str, size: int = BATCH_SIZE) ->
     spark = lines.sparkSession
     persist_batches(batch_counts_of(lines, size), f"{out_dir}/counts")
     stored = read_batches(spark, f"{out_dir}/counts")
-    commit_audit(stored).write.mode("overwrite").parquet(f"{out_dir}/audit")
+    write_audit(stored, f"{out_dir}/audit")
     return stored
 
 
@@ -55,7 +55,7 @@ def run_commit_audit(spark: SparkSession, tables_dir: str,
     to ``<out_dir>/audit``."""
     out = out_dir or job_dir(spark, "commit_audit")
     batch_word_count(read_table(spark, tables_dir, "sentence_lines"), out)
-    return spark.read.parquet(f"{out}/audit")
+    return read_audit(spark, f"{out}/audit")
 
 
 def run_batch_count_lines(spark: SparkSession, tables_dir: str,

@@ -61,8 +61,22 @@ def replace_batches(spark: SparkSession, new_rows: DataFrame, path: str, staging
     persist_batches(spark.read.parquet(staging).drop("batch_group"), path, batch_col, group_size)
 
 
+AUDIT_COLUMNS = ["batch_id", "n_rows", "is_update"]
+
+
 def commit_audit(batch_counts: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """One row per batch with at least one key: (batch_id, n_rows, is_update),
     n_rows being the number of distinct keys the batch committed."""
     return (batch_counts.groupBy(batch_col).agg(F.count(F.lit(1)).alias("n_rows"))
             .withColumn("is_update", F.lit(True)))
+
+
+def write_audit(batch_counts: DataFrame, path: str) -> None:
+    """Write the commit audit, with the time of the commit, to ``path``."""
+    (commit_audit(batch_counts).withColumn("committed_at", F.localtimestamp())
+     .write.mode("overwrite").parquet(path))
+
+
+def read_audit(spark: SparkSession, path: str) -> DataFrame:
+    """The audit as (batch_id, n_rows, is_update)."""
+    return spark.read.parquet(path).select(*AUDIT_COLUMNS)

@@ -36,9 +36,13 @@ def read_records(spark: SparkSession, path: str, sep: str = RECORD_SEP) -> DataF
     return spark.read.option("lineSep", sep).text(path).where(F.col("value") != F.lit(FILE_START))
 
 
-def write_report(counts: DataFrame, path: str, key: str = "word", value: str = "count") -> None:
+def write_report(counts: DataFrame, path: str | None, key: str = "word",
+                 value: str = "count") -> None:
     """Replace the report at ``path`` with one ``key=value`` record per row
-    (in no particular order); a null key prints as ``null``."""
+    (in no particular order); a null key prints as ``null``. Without a path
+    nothing is written."""
+    if path is None:
+        return
     write_records(counts.select(kv_line(key, value).alias("line")), path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from countwise.operators.counts import batch_word_counts
 from countwise.session import job_dir
-from countwise.sinks.batches import commit_audit, persist_batches, read_batches
+from countwise.sinks.batches import persist_batches, read_batches, write_audit
 from countwise.sources.feeds import fixed_batches
 from countwise.sources.tables import stream_table, table_path
 from countwise.streaming.epochs import EpochHook, EpochLog, run_available, start_foreach
@@ -91,7 +91,7 @@ def finish_batch_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
     summed = parts.groupBy("batch_id", "word").agg(F.sum("count").cast("bigint").alias("count"))
     persist_batches(summed, f"{out_dir}/counts")
     stored = read_batches(spark, f"{out_dir}/counts")
-    commit_audit(stored).write.mode("overwrite").parquet(f"{out_dir}/audit")
+    write_audit(stored, f"{out_dir}/audit")
     return stored
 
 

@@ -1,7 +1,8 @@
 from countwise.operators import counts
 from countwise.plans import batch_word_count as bwc
 from countwise.plans.word_count import run_word_count_report
-from countwise.sinks.text import read_report
+from countwise.sinks.batches import read_audit
+from countwise.sinks.text import read_report, write_report
 from helpers import assert_matches_sql, duck_rows
 
 
@@ -45,7 +46,8 @@ def test_word_count_report_round_trip(spark, sf001, scratch):
     assert_matches_sql(got, counts.WORD_COUNTS_SQL, sf001)
     n = got.count()
     assert read_report(spark, f"{scratch}/report").count() == n
-    # writing again replaces the report rather than adding to it
+    # writing again replaces the report rather than adding to it; no path writes nothing
+    write_report(got, None)
     run_word_count_report(spark, sf001, scratch)
     assert read_report(spark, f"{scratch}/report").count() == n
 
@@ -53,7 +55,8 @@ def test_word_count_report_round_trip(spark, sf001, scratch):
 def test_batch_word_count_and_audit(spark, sf001, scratch):
     stored = bwc.run_batch_word_count(spark, sf001, scratch)
     assert_matches_sql(stored, bwc.PER_BATCH_WORD_COUNTS_SQL, sf001)
-    assert_matches_sql(spark.read.parquet(f"{scratch}/audit"), bwc.BATCH_AUDIT_SQL, sf001)
+    assert_matches_sql(read_audit(spark, f"{scratch}/audit"), bwc.BATCH_AUDIT_SQL, sf001)
+    assert spark.read.parquet(f"{scratch}/audit").where("committed_at IS NULL").count() == 0
     total = sum(r[1] for r in duck_rows(counts.WORD_COUNTS_SQL, sf001))
     assert stored.groupBy().sum("count").first()[0] == total
 

@@ -8,7 +8,8 @@ from countwise.operators import counts, replay
 from countwise.operators.lookup import lookup_responses
 from countwise.operators.relational import filter_join_export, user_code_join
 from countwise.operators.topic import topic_word_counts
-from countwise.plans.batch_word_count import batch_counts_of
+from countwise.plans.batch_word_count import BATCH_AUDIT_SQL, batch_counts_of
+from countwise.sinks.batches import read_audit
 from countwise.sinks.text import read_records, read_report
 from countwise.sources.feeds import fixed_batches
 from countwise.streaming import batches as sb
@@ -17,7 +18,7 @@ from countwise.streaming import joins as sj
 from countwise.streaming import replay as sr
 from countwise.streaming import requests as sq
 from countwise.streaming import topic as st
-from helpers import FailOnce, norm_rows, stage_feed
+from helpers import FailOnce, assert_matches_sql, norm_rows, stage_feed
 
 
 @pytest.fixture(scope="module")
@@ -67,8 +68,8 @@ def test_fixed_batches_and_per_batch_counts_survive_restart(spark, small, scratc
     stored = _restart(sb.resumable_batch_word_count, spark, feed, f"{scratch}/resumable")
     assert norm_rows(stored.select("batch_id", "word", "count").collect()) == norm_rows(
         batch_counts_of(lines).collect())
-    audit = spark.read.parquet(f"{scratch}/resumable/audit")
-    assert audit.count() == stored.select("batch_id").distinct().count()
+    audit = read_audit(spark, f"{scratch}/resumable/audit")
+    assert_matches_sql(audit, BATCH_AUDIT_SQL, small)
 
 
 def test_update_report_keeps_greatest(spark, small, scratch):
