@@ -29,6 +29,23 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                                 "timestampType")
 
 
+# Kafka's offset code for "earliest available" inside a startingOffsets map.
+EARLIEST = -2
+
+
+def saved_starting_offsets(saves: DataFrame, consumer: str, topic: str,
+                           partitions: list[int]) -> str:
+    """The ``startingOffsets`` map that resumes ``consumer`` on ``topic``: the
+    next offset of its latest save per partition (greatest saved_at, then
+    greatest next_offset), else the earliest offset. Only one row per saved
+    partition reaches the driver."""
+    latest = (saves.where((F.col("consumer") == consumer) & (F.col("topic") == topic))
+              .groupBy("partition").agg(F.max(F.struct("saved_at", "next_offset")).alias("_l"))
+              .select("partition", F.col("_l.next_offset").alias("start_offset")))
+    saved = {int(r.partition): int(r.start_offset) for r in latest.collect()}
+    return json.dumps({topic: {str(p): saved.get(p, EARLIEST) for p in sorted(partitions)}})
+
+
 def starting_offsets_json(starts: DataFrame, topic: str) -> str:
     """The Kafka ``startingOffsets`` map for ``topic`` from (partition,
     start_offset) rows, one per partition (small metadata)."""

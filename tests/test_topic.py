@@ -88,3 +88,17 @@ def test_resume_map_for_the_bus_reader(spark, sf001):
     assert set(positions) == {"wordfeed"}
     assert {int(p): o for p, o in positions["wordfeed"].items()} == {
         r.partition: r.start_offset for r in starts.collect()}
+
+
+def test_saved_starting_offsets_fall_back_to_earliest(spark):
+    import datetime
+    import json
+
+    from countwise.sources.topic import EARLIEST, saved_starting_offsets
+    t = datetime.datetime(2026, 3, 1)
+    saves = spark.createDataFrame(
+        [("archiver", "wordfeed", 0, 10, t), ("archiver", "wordfeed", 0, 7, t + datetime.timedelta(hours=1)),
+         ("indexer", "wordfeed", 1, 99, t), ("archiver", "other", 1, 5, t)],
+        "consumer string, topic string, partition int, next_offset long, saved_at timestamp_ntz")
+    got = json.loads(saved_starting_offsets(saves, "archiver", "wordfeed", [0, 1]))
+    assert got == {"wordfeed": {"0": 7, "1": EARLIEST}}
