@@ -52,3 +52,25 @@ def test_tap_line_format(spark):
     line = df.select(tap_line(["sexId", "name", "tel"]).alias("l")).first().l
     assert line == "{sexId =1, name=Jack, tel=null}"
     assert df.select(F.length(tap_line(["sexId"])).alias("n")).first().n == len("{sexId =1}")
+
+
+def _java_split_on_space(s: str) -> list[str]:
+    """Java's String.split(" "): no match gives the string itself; otherwise
+    split on every space and drop the trailing empty strings."""
+    if " " not in s:
+        return [s]
+    parts = s.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_tokenizer_on_every_short_string(spark):
+    import itertools
+
+    alphabet = ["a", " ", "\n", "\t", " "]
+    texts = ["".join(p) for n in range(6) for p in itertools.product(alphabet, repeat=n)]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, s string")
+    got = {r.i: r.t for r in df.select("i", tokens("s").alias("t")).collect()}
+    bad = [(texts[i], got[i]) for i in range(len(texts)) if got[i] != _java_split_on_space(texts[i])]
+    assert len(texts) == 3906 and not bad, bad[:5]
