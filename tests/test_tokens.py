@@ -68,7 +68,7 @@ def _java_split_on_space(s: str) -> list[str]:
 def test_tokenizer_on_every_short_string(spark):
     import itertools
 
-    alphabet = ["a", " ", "\n", "\t", " "]
+    alphabet = ["a", " ", "\n", "\t", "\u00a0"]
     texts = ["".join(p) for n in range(6) for p in itertools.product(alphabet, repeat=n)]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, s string")
     got = {r.i: r.t for r in df.select("i", tokens("s").alias("t")).collect()}
