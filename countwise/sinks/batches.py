@@ -31,8 +31,11 @@ def persist_batches(df: DataFrame, path: str, batch_col: str = "batch_id",
     groups it touches; use :func:`replace_batches` to rewrite single batches.
     """
     parts = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # the other columns break ties in the range keys, so a batch holding a
+    # large share of the rows is split over several write tasks
+    tiebreak = [c for c in df.columns if c != batch_col]
     laid_out = (_grouped(df, batch_col, group_size)
-                .repartitionByRange(parts, batch_col)
+                .repartitionByRange(parts, batch_col, *tiebreak)
                 .sortWithinPartitions(batch_col))
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_group").parquet(path))

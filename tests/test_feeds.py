@@ -80,3 +80,13 @@ def test_fold_splits_a_hot_group(spark):
         df, ["batch_id", "word"], custom.DELIVERY_FOLD,
         "batch_id long, word string, n long, rows long, attempts int").collect()}
     assert got == {"hot": (500, 500), "cold": (2, 1)}
+
+
+def test_hot_batch_is_written_by_several_tasks(spark, scratch):
+    # one batch holds most rows
+    rows = [(1, f"w{i}", 1) for i in range(4000)] + [(b, "x", 1) for b in range(2, 400)]
+    df = spark.createDataFrame(rows, "batch_id long, word string, count long")
+    persist_batches(df, f"{scratch}/hot", files=8)
+    stored = read_batches(spark, f"{scratch}/hot")
+    files = stored.where("batch_id = 1").select(F.input_file_name()).distinct().count()
+    assert files > 1 and stored.count() == len(rows)
