@@ -148,3 +148,32 @@ def test_stream_requests_and_batch_writer(spark, small, scratch):
     written = spark.read.parquet(f"{scratch}/written")
     assert sorted(r.epoch for r in written.select("epoch").distinct().collect()) == [0, 1]
     assert written.count() == lines.count()
+
+
+def test_totals_and_report_are_current_after_every_micro_batch(spark, small, scratch):
+    lines = _table(spark, small, "sentence_lines")
+    feed = _feed(spark, small, "sentence_lines", "ordinal", scratch, parts=3)
+    seen = []
+
+    def after(epoch):
+        seen.append(sc.totals_table(f"{scratch}/live").view(spark).groupBy().sum("count").first()[0])
+
+    sc.stream_keyed_count(spark, feed, f"{scratch}/live", on_epoch=after)
+    files = sorted((f for f in os.listdir(feed) if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(os.path.join(feed, f)))
+    per_file = [counts.split_words(spark.read.parquet(f"{feed}/{f}"), keep=[]).count() for f in files]
+    assert seen == [sum(per_file[:i + 1]) for i in range(len(per_file))]
+    assert seen[-1] == counts.split_words(lines, keep=[]).count()
+
+    ufeed = _feed(spark, small, "count_updates", "emitted_at", scratch, parts=3)
+    checked = []
+
+    def report_matches(epoch):
+        table = sc.KeyedChangelog(f"{scratch}/rep/maxima", ["word"], ["count"], sc.TOTALS_DDL)
+        view = norm_rows(table.view(spark).collect())
+        reported = norm_rows((None if r.word == "null" else r.word, r["count"])
+                             for r in read_report(spark, f"{scratch}/rep/report").collect())
+        checked.append(view == reported)
+
+    sc.update_stream_report(spark, ufeed, f"{scratch}/rep", on_epoch=report_matches)
+    assert checked and all(checked)
