@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from countwise.operators.counts import spread
 from countwise.sources.tables import read_table
 
 
@@ -117,7 +118,7 @@ def fold_groups(df: DataFrame, keys: list[str], fold: Fold, out_schema: str) ->
         yield pd.DataFrame(out, columns=out_names)
 
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return (df.mapInPandas(partials, partial_schema)
+    return (spread(df).mapInPandas(partials, partial_schema)
             .repartition(int(parts), *keys)
             .mapInPandas(merge_finish, out_schema))
 
