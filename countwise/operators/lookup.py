@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countwise.functions.text import tap_line, tokens
+from countwise.operators.counts import spread
 from countwise.operators.prefix import running_sum
 from countwise.sources.feeds import ROWS_PER_BUCKET, order_buckets
 
@@ -112,7 +113,8 @@ def lookup_at_time(requests: DataFrame, lines: DataFrame,
     toks = request_tokens(requests).join(
         requests.select("request_id", "asked_at"), "request_id")
     asked = toks.select("word").distinct()
-    data = (lines.select("emitted_at", F.explode(tokens("sentence")).alias("word"))
+    data = (spread(lines.select("emitted_at", "sentence"))
+            .select("emitted_at", F.explode(tokens("sentence")).alias("word"))
             .join(asked, "word", "left_semi")
             .groupBy("word", "emitted_at").agg(F.count(F.lit(1)).alias("w")))
     events = (data.select("word", F.col("emitted_at").alias("t"), F.lit(0).alias("kind"), "w",
