@@ -82,6 +82,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "topic_partition_lateness": diagnostics.run_topic_partition_lateness,
     "unmatched_batch_users": diagnostics.run_unmatched_batch_users,
     "batch_join_coverage": diagnostics.run_batch_join_coverage,
+    "replay_changed_words": replay.run_replay_changed_words,
+    "lookup_misses": lookup_jobs.run_lookup_misses,
 }
 
 

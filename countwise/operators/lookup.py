@@ -64,6 +64,18 @@ def lookup_responses(requests: DataFrame, totals: DataFrame) -> DataFrame:
                     F.when(F.col("hits").isNull(), F.lit("[]")).otherwise(as_json).alias("response")))
 
 
+def lookup_misses(requests: DataFrame, totals: DataFrame) -> DataFrame:
+    """(request_id, tokens, unknown) per 'words' request: how many tokens it
+    asked and how many have no stored total."""
+    words = requests.where(F.col("function") == "words").select("request_id")
+    answered = state_lookup(requests, totals).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("tokens"),
+        F.count(F.when(F.col("count").isNull(), 1)).alias("unknown"))
+    return (words.join(answered, "request_id", "left")
+            .select("request_id", F.coalesce("tokens", F.lit(0)).alias("tokens"),
+                    F.coalesce("unknown", F.lit(0)).alias("unknown")))
+
+
 def state_scan(requests: DataFrame, totals: DataFrame, keep_args: bool = False) -> DataFrame:
     """(request_id, [args,] word, count): every stored total for every 'scan' request.
 

@@ -62,17 +62,37 @@ def replay_overcount(deliveries: DataFrame) -> DataFrame:
             .withColumn("excess", F.col("all_deliveries") - F.col("transactional")))
 
 
-def replayed_batches(deliveries: DataFrame) -> DataFrame:
-    """Batches delivered more than once, and whether the highest attempt's
-    (word, contribution) set differs from the lowest attempt's."""
-    bounds = (deliveries.groupBy("batch_id")
-              .agg(F.count_distinct("attempt").cast("int").alias("attempts"),
-                   F.min("attempt").alias("lo"), F.max("attempt").alias("hi"))
-              .where(F.col("attempts") > 1))
+def _replay_bounds(deliveries: DataFrame) -> DataFrame:
+    """(batch_id, attempts, lo, hi) for every batch delivered more than once."""
+    return (deliveries.groupBy("batch_id")
+            .agg(F.count_distinct("attempt").cast("int").alias("attempts"),
+                 F.min("attempt").alias("lo"), F.max("attempt").alias("hi"))
+            .where(F.col("attempts") > 1))
+
+
+def _lowest_and_highest(deliveries: DataFrame, bounds: DataFrame) -> DataFrame:
+    """(batch_id, word, n_lo, n_hi): each word's contribution in the lowest and
+    the highest attempt of a replayed batch, null where the attempt lacks it."""
     tagged = contributions(deliveries).join(bounds.select("batch_id", "lo", "hi"), "batch_id")
-    per_word = tagged.groupBy("batch_id", "word").agg(
+    return tagged.groupBy("batch_id", "word").agg(
         F.max(F.when(F.col("attempt") == F.col("lo"), F.col("n"))).alias("n_lo"),
         F.max(F.when(F.col("attempt") == F.col("hi"), F.col("n"))).alias("n_hi"))
+
+
+def replay_changed_words(deliveries: DataFrame) -> DataFrame:
+    """(batch_id, word, first_n, last_n) for every word of a replayed batch whose
+    contribution in the highest attempt differs from the lowest (null where
+    one of the two attempts lacks the word)."""
+    per_word = _lowest_and_highest(deliveries, _replay_bounds(deliveries))
+    return (per_word.where(~F.col("n_lo").eqNullSafe(F.col("n_hi")))
+            .select("batch_id", "word", F.col("n_lo").alias("first_n"), F.col("n_hi").alias("last_n")))
+
+
+def replayed_batches(deliveries: DataFrame) -> DataFrame:
+    """Batches delivered more than once, and whether the highest attempt's
+    (word, contribution) set differs from the lowest attempt's."""
+    bounds = _replay_bounds(deliveries)
+    per_word = _lowest_and_highest(deliveries, bounds)
     changed = per_word.groupBy("batch_id").agg(
         F.max((~F.col("n_lo").eqNullSafe(F.col("n_hi"))).cast("int")).alias("_diff"))
     return (bounds.join(changed, "batch_id")
@@ -121,6 +141,10 @@ def run_replayed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replayed_batches(_deliveries(spark, tables_dir))
 
 
+def run_replay_changed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replay_changed_words(_deliveries(spark, tables_dir))
+
+
 def run_opaque_state_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opaque_state(_deliveries(spark, tables_dir))
 
@@ -173,6 +197,18 @@ SELECT b.batch_id, b.attempts, coalesce(d.diff, 0) = 1 AS changed
 FROM b LEFT JOIN d ON b.batch_id = d.batch_id
 """
 
+REPLAY_CHANGED_WORDS_SQL = f"""
+WITH c AS ({_CONTRIBUTIONS}),
+b AS (SELECT batch_id, min(attempt) AS lo, max(attempt) AS hi
+      FROM batch_deliveries GROUP BY batch_id HAVING count(DISTINCT attempt) > 1),
+lo AS (SELECT c.batch_id, word, n FROM c JOIN b ON c.batch_id = b.batch_id AND c.attempt = b.lo),
+hi AS (SELECT c.batch_id, word, n FROM c JOIN b ON c.batch_id = b.batch_id AND c.attempt = b.hi)
+SELECT coalesce(lo.batch_id, hi.batch_id) AS batch_id, coalesce(lo.word, hi.word) AS word,
+       lo.n AS first_n, hi.n AS last_n
+FROM lo FULL OUTER JOIN hi ON lo.batch_id = hi.batch_id AND lo.word = hi.word
+WHERE lo.n IS DISTINCT FROM hi.n
+"""
+
 OPAQUE_STATE_SQL = f"""
 WITH last AS (SELECT batch_id, word, arg_max(n, attempt) AS n
               FROM ({_CONTRIBUTIONS}) GROUP BY batch_id, word)

@@ -52,6 +52,12 @@ def run_state_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup.state_lookup(requests, word_counts(lines))
 
 
+def run_lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens asked and tokens unknown per 'words' request."""
+    lines, requests = _inputs(spark, tables_dir)
+    return lookup.lookup_misses(requests, word_counts(lines))
+
+
 def run_state_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored total for every 'scan' request."""
     lines, requests = _inputs(spark, tables_dir)
@@ -77,6 +83,16 @@ SELECT k.request_id, k.index, k.word, t.count
 FROM ({_REQUEST_TOKENS}) k LEFT JOIN ({WORD_COUNTS_SQL}) t ON k.word = t.word
 """
 
+LOOKUP_MISSES_SQL = f"""
+WITH k AS (SELECT k.request_id, t.count
+           FROM ({_REQUEST_TOKENS}) k LEFT JOIN ({WORD_COUNTS_SQL}) t ON k.word = t.word)
+SELECT r.request_id, count(k.request_id)::BIGINT AS tokens,
+       count(*) FILTER (WHERE k.request_id IS NOT NULL AND k.count IS NULL)::BIGINT AS unknown
+FROM lookup_requests r LEFT JOIN k ON r.request_id = k.request_id
+WHERE r.function = 'words'
+GROUP BY r.request_id
+"""
+
 LOOKUP_JSON_RESPONSES_SQL = f"""
 WITH hits AS (
   SELECT k.request_id, k.index, '[' || to_json(k.args) || ',' || to_json(k.word) || ','

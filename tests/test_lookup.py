@@ -59,3 +59,11 @@ def test_lookup_at_request_time_matches_sql(spark, sf001):
     reqs = spark.read.parquet(f"{sf001}/lookup_requests.parquet")
     assert_matches_sql(lookup.lookup_at_time(reqs, lines, rows_per_bucket=200),
                        lj.TOTALS_AT_REQUEST_TIME_SQL, sf001)
+
+
+def test_lookup_misses(spark, sf001):
+    reqs = spark.createDataFrame([(1, "words", "cat the the"), (2, "words", None), (3, "scan", "")],
+                                 "request_id long, function string, args string")
+    got = sorted(tuple(r) for r in lookup.lookup_misses(reqs, _totals(spark)).collect())
+    assert got == [(1, 3, 1), (2, 0, 0)]
+    assert_matches_sql(lj.run_lookup_misses(spark, sf001), lj.LOOKUP_MISSES_SQL, sf001)

@@ -52,3 +52,9 @@ def test_replay_reports(spark, deliveries):
 ])
 def test_replay_jobs_match_sql(spark, sf001, run, sql):
     assert_matches_sql(run(spark, sf001), sql, sf001)
+
+
+def test_replay_changed_words(spark, deliveries, sf001):
+    got = sorted(tuple(r) for r in replay.replay_changed_words(deliveries).collect())
+    assert got == [(2, "a", 3, 5), (2, "b", 1, None), (2, "c", None, 1)]
+    assert_matches_sql(replay.run_replay_changed_words(spark, sf001), replay.REPLAY_CHANGED_WORDS_SQL, sf001)
