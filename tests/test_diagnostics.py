@@ -26,8 +26,10 @@ def test_bucketed_running_max_matches_sql(spark, sf001):
 def test_stale_updates_small(spark):
     t = datetime.datetime(2026, 3, 1)
     rows = [(1, 0, "a", 1, t), (2, 0, "a", 3, t + datetime.timedelta(seconds=1)),
-            (3, 0, "a", 2, t + datetime.timedelta(seconds=2)), (3, 0, "a", 2, t + datetime.timedelta(seconds=2)),
+            (3, 0, "a", 2, t + datetime.timedelta(seconds=2)),
+            (3, 0, "a", 2, t + datetime.timedelta(seconds=2)),
             (4, 1, "a", 1, t), (5, 0, None, 5, t), (6, 0, None, 4, t + datetime.timedelta(seconds=1))]
-    df = spark.createDataFrame(rows, "update_id long, task int, word string, count long, emitted_at timestamp_ntz")
+    df = spark.createDataFrame(
+        rows, "update_id long, task int, word string, count long, emitted_at timestamp_ntz")
     got = sorted((r.word or "", r.task, r.updates, r.stale) for r in dg.stale_count_updates(df).collect())
     assert got == [("", 0, 2, 1), ("a", 0, 3, 1), ("a", 1, 1, 0)]

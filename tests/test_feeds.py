@@ -65,7 +65,8 @@ def test_replace_single_batch(spark, scratch):
 def test_custom_surface(spark, sf001):
     rows = custom.run_custom_row_filter(spark, sf001).collect()
     users = spark.read.parquet(f"{sf001}/user_records.parquet").collect()
-    want = [u for u in users if u.tel is not None and len(u.tel) == 11 and u.tel.isdigit() and u.tel[0] == "1"]
+    want = [u for u in users
+            if u.tel is not None and len(u.tel) == 11 and u.tel.isdigit() and u.tel[0] == "1"]
     assert sorted(r.record_id for r in rows) == sorted(u.record_id for u in want)
     assert_matches_sql(custom.run_custom_batch_fold(spark, sf001), custom.DELIVERY_FOLD_SQL, sf001)
     df = spark.createDataFrame([(1, "a b"), (2, None)], "id long, s string")

@@ -28,8 +28,10 @@ def test_responses_fixture(spark):
 
 
 def test_state_lookup_keeps_misses(spark):
-    reqs = spark.createDataFrame([(1, "words", "cat the the")], "request_id long, function string, args string")
-    rows = sorted((r["index"], r.word, r["count"]) for r in lookup.state_lookup(reqs, _totals(spark)).collect())
+    reqs = spark.createDataFrame([(1, "words", "cat the the")],
+                                 "request_id long, function string, args string")
+    answered = lookup.state_lookup(reqs, _totals(spark)).collect()
+    rows = sorted((r["index"], r.word, r["count"]) for r in answered)
     assert rows == [(0, "cat", None), (1, "the", 4), (2, "the", 4)]
 
 

@@ -38,7 +38,8 @@ def test_join_stays_within_batch(spark):
 def test_filters_and_projection(spark):
     users, _ = _frames(spark)
     assert sorted(r.record_id for r in rel.prefix_filter(users, "tel", "186").collect()) == [1, 3, 6]
-    assert sorted(r.record_id for r in rel.not_null_filter(users, ["name", "sex_id"]).collect()) == [1, 2, 3, 4]
+    complete = rel.not_null_filter(users, ["name", "sex_id"]).collect()
+    assert sorted(r.record_id for r in complete) == [1, 2, 3, 4]
     appended = rel.append_columns(users, {"money": "1000"})
     assert appended.columns[-1] == "money" and dict(appended.dtypes)["money"] == "string"
     assert rel.project(users, ["tel", "tel"]).count() == len(USERS)
