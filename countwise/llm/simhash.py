@@ -102,8 +102,9 @@ def fingerprint_links(distinct: DataFrame, radius: int = 2) -> DataFrame:
     """Links (a, b) that connect all fingerprints (``bits``, distinct) within ``radius`` bits."""
     tiles = settled(_tiles(distinct, radius))
     pairs = tiles.alias("x").join(tiles.alias("y"), F.expr(
-        f"x.block = y.block AND x.part = y.part AND (x.band, x.tile) <= (y.band, y.tile)"
-        f" AND x.least - y.most <= {radius} AND y.least - x.most <= {radius}"))
+        "x.block = y.block AND x.part = y.part AND (x.band, x.tile) <= (y.band, y.tile)"
+        f" AND x.least - y.most <= {radius} AND y.least - x.most <= {radius}"
+        " AND NOT (size(x.fingerprints) = 1 AND x.band = y.band AND x.tile = y.tile)"))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -116,7 +117,7 @@ def fingerprint_links(distinct: DataFrame, radius: int = 2) -> DataFrame:
                 yield pd.DataFrame({"a": a, "b": b})[a != b].drop_duplicates()
 
     return pairs.select(F.col("x.fingerprints").alias("x"), F.col("y.fingerprints").alias("y")) \
-        .where(F.size("x") + F.size("y") > 2).mapInPandas(compare, "a long, b long").distinct()
+        .mapInPandas(compare, "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2, id_col: str = "doc_id",
