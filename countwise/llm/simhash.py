@@ -110,7 +110,8 @@ def fingerprint_links(distinct: DataFrame, radius: int = 2) -> DataFrame:
         for frame in frames:
             found = []
             for x, y in zip(frame["x"], frame["y"]):
-                near = np.bitwise_count(x[:, None] ^ y[None, :]) <= radius
+                differing = x.view(np.uint64)[:, None] ^ y.view(np.uint64)[None, :]  # signed counts drop the sign bit
+                near = np.bitwise_count(differing) <= radius
                 found.append(_spanning_links(near, x, y))
             if found:
                 a, b = map(np.concatenate, zip(*found))
