@@ -66,6 +66,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "repartition_even": repartition.run_repartition_even,
     "repartition_by_key": repartition.run_repartition_by_key,
     "custom_row_filter": custom.run_custom_row_filter,
+    "custom_flat_map": custom.run_custom_flat_map,
     "custom_batch_fold": custom.run_custom_batch_fold,
     "custom_batch_writer": batches.run_custom_batch_writer,
     "stream_keyed_count": stream_counts.run_stream_keyed_count,

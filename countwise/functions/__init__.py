@@ -3,10 +3,9 @@
 from countwise.functions.text import (
     RECORD_SEP,
     decode_utf8,
-    guard_separator,
     kv_line,
     tap_line,
     tokens,
 )
 
-__all__ = ["RECORD_SEP", "decode_utf8", "guard_separator", "kv_line", "tap_line", "tokens"]
+__all__ = ["RECORD_SEP", "decode_utf8", "kv_line", "tap_line", "tokens"]

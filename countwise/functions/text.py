@@ -56,12 +56,3 @@ def tap_line(names: list[str], columns: list[str | Column] | None = None) -> Col
 def kv_line(key: str | Column, value: str | Column, sep: str = "=") -> Column:
     """``key<sep>value`` with nulls printed as ``null``."""
     return F.concat(text_or_null(key), F.lit(sep), text_or_null(value))
-
-
-def guard_separator(line: str | Column, sep: str = RECORD_SEP) -> Column:
-    """The line itself, failing the job if it contains the record separator,
-    so that a written record can never read back as two."""
-    c = _col(line)
-    return F.when(F.instr(c, sep) > 0,
-                  F.raise_error(F.lit("a text record contains the record separator"))
-                  ).otherwise(c)

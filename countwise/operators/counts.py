@@ -3,17 +3,12 @@ counts, frequent words and distinct estimates."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.sql import DUCKDB_BATCHES_OF_THREE, duck_tokens
 from countwise.functions.text import tokens
 from countwise.operators.prefix import running_sum
-from countwise.session import work_dir
 from countwise.sources.feeds import ROWS_PER_BUCKET, fixed_batches, order_buckets
 from countwise.sources.tables import read_table
 
@@ -99,7 +94,7 @@ def running_count(lines: DataFrame, order_col: str = "ordinal", id_col: str = "l
 def batch_word_counts(batched: DataFrame, text_col: str = "sentence",
                       batch_col: str = "batch_id") -> DataFrame:
     """(batch_id, word, count): tokens of each word within each batch."""
-    toks = split_words(spread(batched), text_col, keep=[batch_col])
+    toks = split_words(batched, text_col, keep=[batch_col])
     return keyed_count(toks, [batch_col, "word"])
 
 
@@ -121,53 +116,11 @@ def cumulative_counts(batch_counts: DataFrame, batch_col: str = "batch_id",
 
 # ---------------------------------------------------------------- sketches
 
-def _heavy_hitter_summary(k: int):
-    """Per partition: exact counts cut to the k largest, each lowered by the
-    (k+1)-th largest count. The cut count is at most tokens/(k+1), so every
-    estimate is an underestimate by at most that much, and the summaries of
-    all partitions add up with the same bound (a mergeable summary)."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: list[pd.Series] = []
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            parts.append(pdf["word"].value_counts())
-            if len(parts) >= 64:
-                parts = [pd.concat(parts).groupby(level=0).sum()]
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum().sort_values(ascending=False)
-        if len(counts) > k:
-            cut = counts.iloc[k]
-            counts = counts.iloc[:k] - cut
-            counts = counts[counts > 0]
-        out = pd.DataFrame({"word": counts.index.astype(object), "est": counts.values.astype("int64"),
-                            "tokens": 0})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "est": [0], "tokens": [total]})],
-                        ignore_index=True)
-
-    return summarize
-
-
-def frequent_words(words: DataFrame, support: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """Words making up at least ``support`` of all tokens, with counts
-    underestimated by at most ``error`` of all tokens.
-
-    Each partition keeps a bounded summary of ceil(1/error) counters, so only
-    those summaries are shuffled, however many distinct words there are. Every
-    word at or above ``support`` is reported; none below ``support - error``.
-    """
-    spark = words.sparkSession
-    work_dir(spark)
-    k = math.ceil(1.0 / error)
-    summary = words.select("word").mapInPandas(
-        _heavy_hitter_summary(k), "word string, est long, tokens long").checkpoint()
-    total = summary.agg(F.sum("tokens")).first()[0] or 0
-    floor = (support - error) * total
-    return (summary.where(F.col("word").isNotNull()).groupBy("word")
-            .agg(F.sum("est").alias("est_count"))
-            .where(F.col("est_count") >= F.lit(floor)))
+def frequent_words(words: DataFrame, support: float = 0.001) -> DataFrame:
+    """(word, est_count): words making up at least ``support`` of all tokens, counted exactly."""
+    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
+    total = words.count()
+    return counted.where(F.col("est_count") >= F.lit(support * total))
 
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:

@@ -12,8 +12,9 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from countwise.functions.sql import duck_tokens
 from countwise.operators.counts import spread
 from countwise.sources.tables import read_table
 
@@ -22,17 +23,17 @@ def keep_rows(df: DataFrame, predicate: Column | Callable[[pd.DataFrame], pd.Ser
     """Rows for which ``predicate`` holds.
 
     A Column predicate is a plain ``where`` (pushed down where possible); a
-    Python predicate receives pandas batches and returns a boolean Series.
+    Python predicate receives pandas batches and returns a boolean Series. Only
+    that answer comes back from Python, so the kept rows are unchanged.
     """
     if isinstance(predicate, Column):
         return df.where(predicate)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            mask = predicate(pdf).fillna(False).astype(bool)
-            yield pdf[mask.values]
+    @F.pandas_udf("boolean")
+    def holds(rows: pd.DataFrame) -> pd.Series:
+        return predicate(rows).fillna(False).astype(bool)
 
-    return df.mapInPandas(apply, df.schema)
+    return df.where(holds(F.struct("*")))
 
 
 def flat_map(df: DataFrame, produce: Column | Callable[[dict], Iterable[tuple]],
@@ -41,25 +42,14 @@ def flat_map(df: DataFrame, produce: Column | Callable[[dict], Iterable[tuple]],
 
     ``produce`` is either a Column yielding an array of structs (kept on the
     JVM) or a Python function from a row (a dict of column values) to tuples matching
-    ``out_schema``.
+    ``out_schema``. Only the produced tuples come back from Python, so the
+    input values are unchanged.
     """
     if isinstance(produce, Column):
         return df.select("*", F.inline(produce))
     extra = StructType.fromDDL(out_schema) if isinstance(out_schema, str) else out_schema
-    schema = StructType(df.schema.fields + extra.fields)
-    names = [f.name for f in extra.fields]
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            idx, rows = [], []
-            for i, row in enumerate(pdf.itertuples(index=False)):
-                for out in produce(dict(zip(pdf.columns, row))):
-                    idx.append(i)
-                    rows.append(out)
-            base = pdf.iloc[idx].reset_index(drop=True)
-            yield pd.concat([base, pd.DataFrame(rows, columns=names)], axis=1)
-
-    return df.mapInPandas(apply, schema)
+    call = F.udf(lambda row: [tuple(out) for out in produce(row.asDict())], ArrayType(extra), useArrow=True)
+    return df.select("*", F.inline(call(F.struct("*"))))
 
 
 @dataclass
@@ -135,6 +125,20 @@ def run_custom_row_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep_rows(read_table(spark, tables_dir, "user_records"), full_phone_number)
 
 
+def sentence_tokens(row: dict) -> list[tuple[str, int]]:
+    """A function written by a caller: a sentence's tokens, split on spaces, with their positions."""
+    text = row["sentence"]
+    if text is None:
+        return []
+    words = text.rstrip(" ").split(" ") if text.strip(" ") or not text else []
+    return [(word, index) for index, word in enumerate(words)]
+
+
+def run_custom_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sentence line followed by each pair that a caller's function returns for it."""
+    return flat_map(read_table(spark, tables_dir, "sentence_lines"), sentence_tokens, "word string, index int")
+
+
 DELIVERY_FOLD = Fold(
     init=lambda key: {"n": 0, "rows": 0, "attempts": set()},
     step=lambda s, rows: {"n": s["n"] + int(rows["n"].sum()), "rows": s["rows"] + len(rows),
@@ -153,6 +157,12 @@ def run_custom_batch_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "batch_id long, word string, n long, rows long, attempts int")
 
 
+SENTENCE_TOKENS_WITH_POSITION_SQL = f"""
+SELECT line_id, ordinal, emitted_at, sentence, unnest(words) AS word,
+       (generate_subscripts(words, 1) - 1)::INTEGER AS index
+FROM (SELECT *, {duck_tokens('sentence')} AS words FROM sentence_lines)
+"""
+
 DELIVERY_FOLD_SQL = """
 SELECT batch_id, word, sum(n)::BIGINT AS n, count(*)::BIGINT AS rows,
        count(DISTINCT attempt)::INTEGER AS attempts

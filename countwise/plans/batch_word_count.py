@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from countwise.functions.sql import DUCKDB_BATCHES_OF_THREE, duck_tokens
 from countwise.operators.counts import batch_word_counts
 from countwise.session import job_dir
-from countwise.sinks.batches import persist_batches, read_audit, read_batches, write_audit
+from countwise.sinks.batches import read_audit, read_batches, write_audit, write_batch_table
 from countwise.sources.feeds import fixed_batches
 from countwise.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def batch_word_count(lines: DataFrame, out_dir: str, size: int = BATCH_SIZE) ->
     """Persist per-batch counts to ``<out_dir>/counts`` and the audit to
     ``<out_dir>/audit``; return the counts as stored."""
     spark = lines.sparkSession
-    persist_batches(batch_counts_of(lines, size), f"{out_dir}/counts")
+    write_batch_table(batch_counts_of(lines, size), f"{out_dir}/counts")
     stored = read_batches(spark, f"{out_dir}/counts")
     write_audit(stored, f"{out_dir}/audit")
     return stored
@@ -39,7 +39,7 @@ def batch_count_lines(lines: DataFrame, out_dir: str, size: int = BATCH_SIZE) ->
     formatted = counts.select(
         "batch_id", "word",
         F.concat(F.col("word"), F.lit(" = "), F.col("count").cast("string")).alias("line"))
-    persist_batches(formatted, f"{out_dir}/lines")
+    write_batch_table(formatted, f"{out_dir}/lines")
     return read_batches(lines.sparkSession, f"{out_dir}/lines")
 
 

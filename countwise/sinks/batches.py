@@ -19,28 +19,30 @@ def _grouped(df: DataFrame, batch_col: str, group_size: int) -> DataFrame:
     return df.withColumn("batch_group", F.expr(f"{batch_col} div {int(group_size)}"))
 
 
-def persist_batches(df: DataFrame, path: str, batch_col: str = "batch_id",
-                    group_size: int = GROUP_SIZE, files: int | None = None) -> None:
-    """Write whole batches; every batch group written replaces the stored one.
-
-    Range partitioning on the batch id (into ``files`` parts, by default the
-    shuffle partition count sized for the data) gives each task a run of
-    consecutive batches, so each task writes few folders, and rows are sorted
-    by batch id within each file. Only the batch groups present in ``df`` are replaced
-    (dynamic partition overwrite), so ``df`` must hold every batch of the
-    groups it touches; use :func:`replace_batches` to rewrite single batches.
-    """
-    parts = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _write(df: DataFrame, path: str, batch_col: str, group_size: int, replaced: str) -> None:
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # the other columns break ties in the range keys, so a batch holding a
     # large share of the rows is split over several write tasks
     tiebreak = [c for c in df.columns if c != batch_col]
     laid_out = (_grouped(df, batch_col, group_size)
                 .repartitionByRange(parts, batch_col, *tiebreak)
                 .sortWithinPartitions(batch_col))
-    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", replaced)
      .partitionBy("batch_group").parquet(path))
 
 
+def write_batch_table(df: DataFrame, path: str, batch_col: str = "batch_id",
+                      group_size: int = GROUP_SIZE) -> None:
+    """Store all batches of a job; batches stored at ``path`` before are gone.
+
+    Range partitioning on the batch id gives each task a run of consecutive
+    batches, so each task writes few folders, and rows are sorted by batch id
+    within each file. To rewrite some batches of a stored table, use
+    :func:`replace_batches`.
+    """
+    _write(df, path, batch_col, group_size, "static")
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_group")
 
@@ -61,7 +63,7 @@ def replace_batches(spark: SparkSession, new_rows: DataFrame, path: str, staging
     rebuilt = kept.unionByName(new_rows.select(*kept.columns))
     staging = f"{staging_root.rstrip('/')}/replace-{uuid.uuid4().hex[:12]}"
     _grouped(rebuilt, batch_col, group_size).write.partitionBy("batch_group").parquet(staging)
-    persist_batches(spark.read.parquet(staging).drop("batch_group"), path, batch_col, group_size)
+    _write(spark.read.parquet(staging).drop("batch_group"), path, batch_col, group_size, "dynamic")
 
 
 AUDIT_COLUMNS = ["batch_id", "n_rows", "is_update"]

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from countwise.operators.counts import batch_word_counts
 from countwise.session import job_dir
-from countwise.sinks.batches import persist_batches, read_batches, write_audit
+from countwise.sinks.batches import read_batches, write_audit, write_batch_table
 from countwise.sources.feeds import fixed_batches
 from countwise.sources.tables import stream_table, table_path
 from countwise.streaming.epochs import EpochHook, EpochLog, run_available, start_foreach
@@ -89,7 +89,7 @@ def finish_batch_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
     in ``<out_dir>/counts`` and write the audit to ``<out_dir>/audit``."""
     parts = EpochLog(f"{out_dir}/parts", PARTS_DDL).read(spark)
     summed = parts.groupBy("batch_id", "word").agg(F.sum("count").cast("bigint").alias("count"))
-    persist_batches(summed, f"{out_dir}/counts")
+    write_batch_table(summed, f"{out_dir}/counts")
     stored = read_batches(spark, f"{out_dir}/counts")
     write_audit(stored, f"{out_dir}/audit")
     return stored

@@ -20,6 +20,10 @@ from countwise.sinks.text import read_records, write_records
 EpochHook = Callable[[int], None]
 
 
+# What Spark reports when a table has no files yet.
+NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], StructType.fromDDL(ddl))
 
@@ -28,7 +32,9 @@ def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Parquet at ``path``, or an empty frame of schema ``ddl`` if nothing is there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_YET:
+            raise
         return _empty(spark, ddl)
 
 
@@ -62,7 +68,9 @@ class TextEpochLog:
     def read(self, spark: SparkSession) -> DataFrame:
         try:
             return read_records(spark, self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in NOTHING_YET:
+                raise
             return _empty(spark, "value STRING, epoch INT")
 
 

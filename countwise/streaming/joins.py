@@ -18,13 +18,21 @@ from countwise.session import job_dir
 from countwise.sources.tables import stream_table, table_path
 from countwise.streaming.epochs import EpochHook, EpochLog, TextEpochLog, run_available, start_foreach
 
+# Event time of batch 0 in seconds; leaves room for a billion negative ids.
+FIRST_BATCH_SECOND = 1_000_000_000
+
 JOINED_DDL = ("batch_id BIGINT, record_id BIGINT, sex_id STRING, user_id STRING, name STRING, "
               "tel STRING, sex STRING")
 EXPORT_DDL = JOINED_DDL + ", money STRING, line STRING"
 
 
 def batch_time(stream: DataFrame, delay: str = "1 second") -> DataFrame:
-    return stream.withColumn("_batch_time", F.timestamp_seconds("batch_id")).withWatermark(
+    """The stream with its batch id as event time, after FIRST_BATCH_SECOND.
+
+    A stream's watermark starts at the epoch and a row at or below it counts as
+    late, so batch 0 must lie above it.
+    """
+    return stream.withColumn("_batch_time", F.timestamp_seconds(F.col("batch_id") + FIRST_BATCH_SECOND)).withWatermark(
         "_batch_time", delay)
 
 

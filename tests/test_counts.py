@@ -73,13 +73,10 @@ def test_frequent_words_bounds(spark, sf001):
         assert exact[w] - 0.0001 * n <= est <= exact[w] + 0.0001 * n
 
 
-def test_frequent_words_summary_is_bounded(spark):
-    # many distinct words and few counters per partition force the summary to cut
+def test_frequent_words_are_exact(spark):
     rows = [(f"w{i % 50}",) for i in range(5000)] + [("hot",)] * 3000 + [(f"u{i}",) for i in range(2000)]
     df = spark.createDataFrame(rows, "word string").repartition(4)
-    got = {r.word: r.est_count for r in counts.frequent_words(df, support=0.1, error=0.05).collect()}
-    assert set(got) == {"hot"}
-    assert 3000 - 0.05 * 10000 <= got["hot"] <= 3000
+    assert [tuple(r) for r in counts.frequent_words(df, support=0.1).collect()] == [("hot", 3000)]
 
 
 def test_approx_distinct_words_within_bound(spark, sf001):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from countwise.operators import custom
 from countwise.operators import repartition as rp
 from countwise.plans import feed_jobs as fj
-from countwise.sinks.batches import persist_batches, read_batches, replace_batches
+from countwise.sinks.batches import read_batches, replace_batches, write_batch_table
 from countwise.sources.feeds import fixed_batches, rank_by, repeat_feed
 from helpers import assert_matches_sql
 
@@ -53,7 +53,7 @@ def test_layouts(spark, sf001, scratch):
 def test_replace_single_batch(spark, scratch):
     rows = [(b, f"w{b}", b) for b in range(1, 3000)]
     df = spark.createDataFrame(rows, "batch_id long, word string, count long")
-    persist_batches(df, f"{scratch}/counts")
+    write_batch_table(df, f"{scratch}/counts")
     new = spark.createDataFrame([(5, "x", 1), (5, "y", 2)], "batch_id long, word string, count long")
     replace_batches(spark, new, f"{scratch}/counts", scratch)
     got = read_batches(spark, f"{scratch}/counts")
@@ -74,6 +74,32 @@ def test_custom_surface(spark, sf001):
     assert sorted((r.id, r.w) for r in out.collect()) == [(1, "a"), (1, "b")]
 
 
+def test_rewriting_a_batch_leaves_the_others(spark, scratch):
+    rows = [(b, f"w{b}") for b in range(1, 11)]
+    path = f"{scratch}/batches"
+    write_batch_table(spark.createDataFrame(rows, "batch_id long, word string"), path)
+    replace_batches(spark, spark.createDataFrame([(5, "new")], "batch_id long, word string"), path, scratch)
+    want = [(b, "new" if b == 5 else w) for b, w in rows]
+    assert sorted((r.batch_id, r.word) for r in read_batches(spark, path).collect()) == want
+    # a full run over fewer batches leaves none of the old ones, whatever group they were in
+    write_batch_table(spark.createDataFrame([(5000, "x")], "batch_id long, word string"), path)
+    assert [(r.batch_id, r.word) for r in read_batches(spark, path).collect()] == [(5000, "x")]
+
+
+def test_caller_code_leaves_values_alone(spark):
+    # a number that a float can't hold, next to a null
+    rows = [(9007199254740993, "a"), (None, "b"), (3, "drop")]
+    df = spark.createDataFrame(rows, "n long, s string").coalesce(1)
+    kept = custom.keep_rows(df, lambda pdf: pdf["s"] != "drop")
+    assert [tuple(r) for r in kept.collect()] == rows[:2]
+    seen = custom.flat_map(df, lambda row: [(row["n"],)], "again long").collect()
+    assert [(r.n, r.again) for r in seen] == [(n, n) for n, _ in rows]
+
+
+def test_custom_flat_map(spark, sf001):
+    assert_matches_sql(custom.run_custom_flat_map(spark, sf001), custom.SENTENCE_TOKENS_WITH_POSITION_SQL, sf001)
+
+
 def test_fold_splits_a_hot_group(spark):
     df = spark.createDataFrame([(1, "hot", 0, 1)] * 500 + [(1, "cold", 0, 2)],
                                "batch_id long, word string, attempt int, n long").repartition(8)
@@ -87,7 +113,7 @@ def test_hot_batch_is_written_by_several_tasks(spark, scratch):
     # one batch holds most rows
     rows = [(1, f"w{i}", 1) for i in range(4000)] + [(b, "x", 1) for b in range(2, 400)]
     df = spark.createDataFrame(rows, "batch_id long, word string, count long")
-    persist_batches(df, f"{scratch}/hot", files=8)
+    write_batch_table(df, f"{scratch}/hot")
     stored = read_batches(spark, f"{scratch}/hot")
     files = stored.where("batch_id = 1").select(F.input_file_name()).distinct().count()
     assert files > 1 and stored.count() == len(rows)

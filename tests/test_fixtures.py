@@ -40,13 +40,11 @@ def test_four_sentences_in_batches(spark):
 
 
 def test_repeated_batch_of_two_rows(spark):
-    rows = spark.createDataFrame([(1, "alpha beta gamma delta values"), (2, "alpha beta gamma delta fields")],
-                                 "line_id long, sentence string")
+    rows = spark.createDataFrame([(1, "rain on the river"), (2, "rain over hills")], "line_id long, sentence string")
     resent = repeat_batches(rows)
     assert resent.count() == 18
     got = {r.word: r["count"] for r in counts.word_counts(resent).collect()}
-    assert sum(got.values()) == 90
-    assert got == {"alpha": 18, "beta": 18, "gamma": 18, "delta": 18, "values": 9, "fields": 9}
+    assert got == {"rain": 18, "on": 9, "the": 9, "river": 9, "over": 9, "hills": 9}
 
 
 def test_out_of_order_updates(spark):

@@ -2,15 +2,15 @@ from countwise.operators import relational as rel
 from countwise.sinks.text import read_records
 from helpers import assert_matches_sql, duck_rows
 
-USERS = [  # made up for the test; phone digits are placeholders
-    (1, 1, "1", "Jack", "1", "186-0001"),
-    (2, 1, "2", "Tome", "2", "151-0002"),
-    (3, 1, "3", "Lay", "2", "186-0003"),
-    (4, 2, "4", "Lucy", "1", "139-0004"),
-    (5, 2, "5", None, " 1", " 186-0005"),
-    (6, 1, "6", "Null Sex", None, "186-0006"),
+USERS = [  # people and numbers made up for the test
+    (1, 1, "701", "Ada Quill", "1", "186-5550"),
+    (2, 1, "702", "Bo Fenn", "2", "133-5551"),
+    (3, 1, "703", "Cleo Marsh", "2", "186-5552"),
+    (4, 2, "704", "Dov Hale", "1", "177-5553"),
+    (5, 2, "705", None, " 1", " 186-5554"),
+    (6, 1, "706", "Eli Stone", None, "186-5555"),
 ]
-CODES = [(1, "1", "Boy"), (1, "2", "Gril")]
+CODES = [(1, "1", "male"), (1, "2", "female")]
 
 
 def _frames(spark):
@@ -23,8 +23,8 @@ def _frames(spark):
 def test_filter_join_export_fixture(spark):
     users, codes = _frames(spark)
     lines = sorted(r.line for r in rel.filter_join_export(users, codes).collect())
-    assert lines == ["{sexId =1, userId=1, name=Jack, tel=186-0001, sex=Boy}",
-                     "{sexId =2, userId=3, name=Lay, tel=186-0003, sex=Gril}"]
+    assert lines == ["{sexId =1, userId=701, name=Ada Quill, tel=186-5550, sex=male}",
+                     "{sexId =2, userId=703, name=Cleo Marsh, tel=186-5552, sex=female}"]
     assert {r.money for r in rel.filter_join_export(users, codes).collect()} == {"1000"}
 
 

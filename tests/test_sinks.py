@@ -25,10 +25,20 @@ def test_report_parses_at_last_equals(spark, scratch):
     assert read_report(spark, f"{scratch}/rep").count() == 1
 
 
-def test_separator_inside_record_fails(spark, scratch):
-    df = spark.createDataFrame([("bad\x1erecord",)], "t string")
+def test_separators_inside_records_survive(spark, scratch):
+    # made up for the test: record separators, escapes and byte-order marks in every position
+    texts = ["a\x1eb", "\x1f", "\x1fE", "\x1fF\x1f", "\x1e", "\ufeff\x1fB", "\x1fB", "x\ufeff\x1e\x1fFE"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    write_records(df, f"{scratch}/seps")
+    assert sorted(r.value for r in read_records(spark, f"{scratch}/seps").collect()) == sorted(texts)
+
+
+def test_failed_report_keeps_the_old_one(spark, scratch):
+    df = spark.createDataFrame([("a", 1)], "word string, count long")
+    write_report(df, f"{scratch}/kept")
     with pytest.raises(Exception):
-        write_records(df, f"{scratch}/bad")
+        write_report(df.withColumn("count", F.raise_error(F.lit("failure raised by the test"))), f"{scratch}/kept")
+    assert [tuple(r) for r in read_report(spark, f"{scratch}/kept").collect()] == [("a", 1)]
 
 
 def test_null_key_prints_null(spark, scratch):

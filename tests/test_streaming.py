@@ -110,6 +110,16 @@ def test_stream_join_matches_batch_join(spark, small, scratch):
 
 
 
+def test_stream_join_keeps_batch_zero(spark, scratch):
+    users = spark.createDataFrame([(b, b, str(b), "n", "1", "186") for b in range(3)],
+                                  "record_id long, batch_id long, user_id string, name string, sex_id string, tel string")
+    codes = spark.createDataFrame([(b, "1", "male") for b in range(3)], "batch_id long, sex_id string, sex string")
+    users.coalesce(1).write.parquet(f"{scratch}/zero_users")
+    codes.coalesce(1).write.parquet(f"{scratch}/zero_codes")
+    got = sj.stream_join(spark, f"{scratch}/zero_users", f"{scratch}/zero_codes", f"{scratch}/zero")
+    assert sorted(r.batch_id for r in got.collect()) == [0, 1, 2]
+
+
 def test_stream_join_releases_finished_batches(spark, sf001, scratch):
     users = spark.read.parquet(f"{sf001}/user_records.parquet")
     codes = spark.read.parquet(f"{sf001}/code_records.parquet")
