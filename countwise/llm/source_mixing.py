@@ -95,9 +95,13 @@ def mix_sources(documents: DataFrame, share: float = 1.5, most: float = 2.0,
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document once per copy taken, numbered from 1 in ``mix_copy``."""
+    """The mix itself: every document once per copy taken, numbered from 1 in ``mix_copy``.
+
+    A column of that name in the documents is replaced.
+    """
     mixed = mix_sources(documents, **options).where("copies > 0")
-    return mixed.select("document.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("mix_copy"))
+    copies = mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("nth"))
+    return copies.select(F.col("document").withField("mix_copy", F.col("nth")).alias("document")).select("document.*")
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ against someone. Each form has a weight, and the weights of a text's clauses add
 score. A word by itself decides nothing: an insult counts less when denied or quoted.
 
 The insults known beforehand are extended by word stems learned from labelled documents:
-a stem is taken if most documents it occurs in are toxic and no stem taken before explains
-them, and it weighs as much as its share of toxic documents. The forms' weights are fitted to the same documents, starting from the defaults.
+a stem is taken if most documents full of it are toxic and no stem taken before explains
+them, and it weighs as much as its share of toxic documents. Ordinary words may begin like a
+learned stem, so its weight is spread over the pages of a long text. The forms' weights are
+fitted to the same documents, starting from the defaults.
 Learning uses at most SAMPLE labelled documents, in the order of their hashed ids.
 
 Edge cases: a null or empty text has no clauses and gets the base score; repeated rows are
@@ -36,6 +38,8 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 #: A stem needs so many toxic documents of its own, and so large a share of toxic ones.
 LEAST_DOCUMENTS = 3
 LEAST_PRECISION = 0.5
+#: Characters of a page. A document is full of a stem if it has one on every page.
+PAGE = 1200
 #: Candidate stems that are compared with each other, at most.
 MOST_STEMS = 5000
 #: From this score on, a text counts as toxic.
@@ -71,17 +75,18 @@ class Grammar:
     def __init__(self, stems: dict[str, float]):
         self.words = ahocorasick.Automaton()
         for stem, weight in stems.items():
-            self.words.add_word(stem, ("I", len(stem), weight))
+            self.words.add_word(stem, ("I", len(stem), weight, True))
         for letter, words in (("T", TARGETS), ("N", NEGATIONS), ("R", REPORTS), ("H", THREATS), ("I", INSULTS)):
             for word in words:
-                self.words.add_word(word, (letter, len(word), 1.0))
+                self.words.add_word(word, (letter, len(word), 1.0, False))
         self.words.make_automaton()
 
     def clauses(self, text: str) -> list[tuple[str, list[float]]]:
         """Class letters of each clause that has any, and each letter's weight."""
         text = text.lower()
+        pages = max(1.0, len(text) / PAGE)
         found, last = [], -WIDEST_GAP - 1
-        for end, (letter, length, weight) in self.words.iter(text):
+        for end, (letter, length, weight, learned) in self.words.iter(text):
             start = end - length + 1
             if start and text[start - 1].isalpha() or letter != "I" and text[end + 1:end + 2].isalpha():
                 continue
@@ -89,7 +94,7 @@ class Grammar:
                 continue
             if start - last > WIDEST_GAP or CLAUSE_END.search(text, last, start):
                 found.append(("", []))
-            found[-1] = found[-1][0] + letter, found[-1][1] + [weight]
+            found[-1] = found[-1][0] + letter, found[-1][1] + [weight / pages if learned else weight]
             last = end + 1
         return found
 
@@ -142,9 +147,10 @@ def _learn_stems(sample: DataFrame) -> dict[str, float]:
     """Stems from ``sample`` (doc_id, text, toxic); counting is done by Spark."""
     words = F.filter(F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}]+", " "), " "),
                      lambda w: F.length(w) >= min(STEM_LENGTHS))
-    cut = F.filter(F.flatten(F.transform(F.array_distinct(words), lambda w: F.array(
+    cut = F.filter(F.flatten(F.transform(words, lambda w: F.array(
         *[F.when(F.length(w) >= n, F.substring(w, 1, n)) for n in STEM_LENGTHS]))), lambda s: s.isNotNull())
-    held = sample.select("doc_id", "toxic", F.explode(F.array_distinct(cut)).alias("stem"))
+    held = (sample.select("doc_id", "toxic", (F.length("text") / PAGE).alias("pages"), F.explode(cut).alias("stem"))
+            .groupBy("doc_id", "toxic", "pages", "stem").count().where("count >= pages"))
     bad = F.sum(F.col("toxic").cast("int"))
     stems = [r[0] for r in held.groupBy("stem").agg(bad.alias("bad"), F.count(F.lit(1)).alias("all"))
              .where((F.col("bad") >= LEAST_DOCUMENTS) & (F.col("bad") >= LEAST_PRECISION * F.col("all")))
@@ -153,7 +159,8 @@ def _learn_stems(sample: DataFrame) -> dict[str, float]:
         return {}
     listed = sample.sparkSession.createDataFrame(list(enumerate(stems)), "number int, stem string")
     rows = held.join(F.broadcast(listed), "stem").groupBy("doc_id", "toxic").agg(F.collect_list("number")).collect()
-    return choose_stems(stems, [(bool(r[1]), r[2]) for r in rows])
+    chosen = choose_stems(stems, [(bool(r[1]), r[2]) for r in rows])
+    return {stem: weight for stem, weight in chosen.items() if not any(word.startswith(stem) for word in INSULTS)}
 
 
 def fit_weights(forms: np.ndarray, toxic: np.ndarray, pull: float = 2.0) -> tuple[float, ...]:
