@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countwise.operators import counts, custom, diagnostics, relational, replay, repartition
-from countwise.plans import batch_word_count, feed_jobs, lookup_jobs, topic_jobs, word_count
+from countwise.operators import counts, current, custom, diagnostics, relational, replay, repartition
+from countwise.plans import batch_word_count, feed_jobs, feed_reports, lookup_jobs, topic_jobs, word_count
 from countwise.session import build_session
 from countwise.streaming import batches, joins, requests
 from countwise.streaming import counts as stream_counts
@@ -85,6 +85,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "batch_join_coverage": diagnostics.run_batch_join_coverage,
     "replay_changed_words": replay.run_replay_changed_words,
     "lookup_misses": lookup_jobs.run_lookup_misses,
+    "report_drift": feed_reports.run_report_drift,
+    "hourly_rising_words": feed_reports.run_hourly_rising_words,
+    "current_users": current.run_current_users,
+    "topic_latest_by_key": current.run_topic_latest_by_key,
 }
 
 
