@@ -149,8 +149,11 @@ def _learn_stems(sample: DataFrame) -> dict[str, float]:
                      lambda w: F.length(w) >= min(STEM_LENGTHS))
     cut = F.filter(F.flatten(F.transform(words, lambda w: F.array(
         *[F.when(F.length(w) >= n, F.substring(w, 1, n)) for n in STEM_LENGTHS]))), lambda s: s.isNotNull())
-    held = (sample.select("doc_id", "toxic", (F.length("text") / PAGE).alias("pages"), F.explode(cut).alias("stem"))
-            .groupBy("doc_id", "toxic", "pages", "stem").count().where("count >= pages"))
+    # In sorted order, a stem that occurs n times stands n - 1 places further on once more.
+    pages = F.greatest(F.lit(1), F.ceil(F.length("text") / PAGE).cast("int"))
+    listed = sample.select("doc_id", "toxic", pages.alias("pages"), F.sort_array(cut).alias("stems"))
+    full_of = F.zip_with("stems", F.slice("stems", F.col("pages"), F.size("stems")), lambda a, b: F.when(a == b, a))
+    held = listed.select("doc_id", "toxic", F.explode(F.array_compact(F.array_distinct(full_of))).alias("stem"))
     bad = F.sum(F.col("toxic").cast("int"))
     stems = [r[0] for r in held.groupBy("stem").agg(bad.alias("bad"), F.count(F.lit(1)).alias("all"))
              .where((F.col("bad") >= LEAST_DOCUMENTS) & (F.col("bad") >= LEAST_PRECISION * F.col("all")))
