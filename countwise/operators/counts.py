@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from countwise.functions.sql import DUCKDB_BATCHES_OF_THREE, duck_tokens
 from countwise.functions.text import tokens
 from countwise.operators.prefix import running_sum
-from countwise.sources.feeds import ROWS_PER_BUCKET, fixed_batches, order_buckets
+from countwise.sources.feeds import fixed_batches, order_buckets
 from countwise.sources.tables import read_table
 
 
@@ -74,19 +74,18 @@ def keyed_max(df: DataFrame, key: str = "word", value: str = "count") -> DataFra
 
 def running_count(lines: DataFrame, order_col: str = "ordinal", id_col: str = "line_id",
                   text_col: str = "sentence",
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """For every token in feed order (line order, then position), the count of
     its word so far: 1, 2, ..., n per word.
 
     Lines are tagged with ordered buckets first, so a very frequent word is
     counted in many (word, bucket) windows rather than one.
     """
-    tagged, buckets = order_buckets(lines.select(id_col, order_col, text_col), order_col,
-                                    rows_per_bucket)
+    tagged = order_buckets(lines.select(id_col, order_col, text_col), order_col, buckets)
     toks = spread(tagged).select(id_col, order_col, "_bucket",
                                  F.posexplode(tokens(text_col)).alias("index", "word"))
     counted = running_sum(toks, ["word"], [order_col, "index"], F.lit(1).cast("bigint"), "count",
-                          "_bucket" if buckets > 1 else None)
+                          "_bucket")
     return counted.select(id_col, F.col("index").cast("int").alias("index"), "word",
                           F.col("count").cast("bigint").alias("count"))
 
@@ -170,9 +169,8 @@ def run_cumulative_counts_by_batch(spark: SparkSession, tables_dir: str) -> Data
     lines = read_table(spark, tables_dir, "sentence_lines")
     batched = fixed_batches(lines.select("ordinal", "sentence"))
     per_batch = batch_word_counts(batched)
-    per_bucket = ROWS_PER_BUCKET // 3
-    batches = -(-lines.count() // 3)
-    return cumulative_counts(per_batch, batches_per_bucket=per_bucket if batches > per_bucket else None)
+    buckets = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cumulative_counts(per_batch, batches_per_bucket=lines.count() // buckets + 1)
 
 
 def run_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:

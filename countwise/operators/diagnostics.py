@@ -13,35 +13,35 @@ from pyspark.sql import functions as F
 
 from countwise.operators.prefix import running_sum
 from countwise.operators.topic import distinct_messages
-from countwise.sources.feeds import ROWS_PER_BUCKET, order_buckets
+from countwise.sources.feeds import order_buckets
 from countwise.sources.tables import read_table
 
 
-def stale_count_updates(updates: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def stale_count_updates(updates: DataFrame, buckets: int | None = None) -> DataFrame:
     """(word, task, updates, stale): per word and sending task, the distinct
     updates and those whose count is below a count the task already sent
     (earlier ``emitted_at``, ties broken by ``update_id``)."""
     # rows with equal update_id are copies, so a hash distinct removes them
     ups = (updates.select("update_id", "task", "word", "count", "emitted_at").distinct()
            .withColumn("_tm", F.unix_micros(F.col("emitted_at").cast("timestamp"))))
-    tagged, buckets = order_buckets(ups, "_tm", rows_per_bucket)
+    tagged = order_buckets(ups, "_tm", buckets)
     seen = running_sum(tagged, ["word", "task"], ["_tm", "update_id"], "count", "_before",
-                       "_bucket" if buckets > 1 else None, agg="max", exclusive=True)
+                       "_bucket", agg="max", exclusive=True)
     return (seen.groupBy("word", "task")
             .agg(F.count(F.lit(1)).alias("updates"),
                  F.sum((F.col("count") < F.col("_before")).cast("bigint")).alias("_stale"))
             .select("word", "task", "updates", F.coalesce("_stale", F.lit(0)).alias("stale")))
 
 
-def topic_partition_lateness(messages: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def topic_partition_lateness(messages: DataFrame, buckets: int | None = None) -> DataFrame:
     """(topic, partition, messages, late, max_late_seconds): per partition, the
     distinct messages, those stamped earlier than a message at a smaller
     offset, and the largest such gap in seconds (0 when none is late)."""
     msgs = (distinct_messages(messages.select("topic", "partition", "offset", "timestamp"))
             .withColumn("_tm", F.unix_micros(F.col("timestamp").cast("timestamp"))))
-    tagged, buckets = order_buckets(msgs, "offset", rows_per_bucket)
+    tagged = order_buckets(msgs, "offset", buckets)
     seen = running_sum(tagged, ["topic", "partition"], ["offset"], "_tm", "_before",
-                       "_bucket" if buckets > 1 else None, agg="max", exclusive=True)
+                       "_bucket", agg="max", exclusive=True)
     gap = F.when(F.col("_tm") < F.col("_before"), (F.col("_before") - F.col("_tm")) / 1e6)
     return (seen.groupBy("topic", "partition")
             .agg(F.count(F.lit(1)).alias("messages"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from countwise.functions.text import tap_line, tokens
 from countwise.operators.counts import spread
 from countwise.operators.prefix import running_sum
-from countwise.sources.feeds import ROWS_PER_BUCKET, order_buckets
+from countwise.sources.feeds import order_buckets
 
 # Scan requests are answered by tagging every stored total with the ids of the
 # scans; ids are gathered this many at a time.
@@ -112,7 +112,7 @@ def dump_rows(requests: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def lookup_at_time(requests: DataFrame, lines: DataFrame,
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """(request_id, index, word, count) per token of each 'words' request, count
     being the word's tokens in lines emitted at or before the request time
     (null if none).
@@ -135,13 +135,9 @@ def lookup_at_time(requests: DataFrame, lines: DataFrame,
               .unionByName(toks.select("word", F.col("asked_at").alias("t"), F.lit(1).alias("kind"),
                                        F.lit(0).cast("bigint").alias("w"), "request_id", "index")))
     events = events.withColumn("_tm", F.unix_micros(F.col("t").cast("timestamp")))
-    # a word has at most one data event per line and one event per request
-    # token, so line and request counts bound its time line; they size the
-    # buckets without computing the events twice
-    bound = lines.count() + requests.count()
-    tagged, buckets = order_buckets(events, "_tm", rows_per_bucket, rows=bound)
+    tagged = order_buckets(events, "_tm", buckets)
     summed = running_sum(tagged, ["word"], ["_tm", "kind"], "w", "_upto",
-                         "_bucket" if buckets > 1 else None)
+                         "_bucket")
     return (summed.where(F.col("kind") == 1)
             .select("request_id", "index", "word",
                     F.when(F.col("_upto") > 0, F.col("_upto")).cast("bigint").alias("count")))

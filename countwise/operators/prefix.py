@@ -42,8 +42,11 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: st
     offsets = totals.select(*part, (F.coalesce(offset, F.lit(0)) if agg == "sum" else offset)
                             .alias("_offset"))
     offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in part], "_offset")
-    # null keys are keys too, so the join compares them null-safely
-    cond = reduce(lambda a, b: a & b, [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in part])
+    # Null keys are keys too. Columns without nulls are compared plainly, which lets the
+    # join use the windows' shuffle again.
+    cond = reduce(lambda a, b: a & b, [
+        local[c].eqNullSafe(offsets[f"_o_{c}"]) if df.schema[c].nullable else local[c] == offsets[f"_o_{c}"]
+        for c in part])
     joined = local.join(offsets, cond, "inner")
     if agg == "sum":
         combined = F.coalesce(F.col("_local_sum"), F.lit(0)) + F.col("_offset")

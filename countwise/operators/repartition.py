@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countwise.session import job_dir
 from countwise.sources.tables import read_table
@@ -15,10 +16,16 @@ def repartition_even(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
-def repartition_by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
-    """Hash placement on ``keys`` into ``n`` partitions: all rows of a key
-    (null included) share one partition, which may be far above the mean."""
-    return df.repartition(n, *keys)
+def write_by_key(df: DataFrame, path: str, n: int, key: str, files: int = 8) -> DataFrame:
+    """Write ``n`` folders by the hash of ``key`` and return the rows as stored.
+
+    All rows of a key (null included) share one folder. Each folder is written by up to
+    ``files`` tasks, chosen by the whole row, so a hot key does not wait for a single task.
+    """
+    placed = df.withColumn("key_group", F.pmod(F.xxhash64(key), F.lit(n)))
+    spread = placed.repartition(n * files, "key_group", F.pmod(F.xxhash64(*df.columns), F.lit(files)))
+    spread.write.mode("overwrite").partitionBy("key_group").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def write_layout(df: DataFrame, path: str) -> DataFrame:
@@ -37,7 +44,6 @@ def run_repartition_even(spark: SparkSession, tables_dir: str, n: int = 64,
 
 def run_repartition_by_key(spark: SparkSession, tables_dir: str, n: int = 64,
                            out_dir: str | None = None) -> DataFrame:
-    """Topic messages written as ``n`` files, each producer key in one file."""
+    """Topic messages written as ``n`` folders, each producer key in one folder."""
     out = out_dir or job_dir(spark, "repartition_by_key")
-    return write_layout(repartition_by_key(read_table(spark, tables_dir, "topic_messages"), n, "key"),
-                        f"{out}/by_key")
+    return write_by_key(read_table(spark, tables_dir, "topic_messages"), f"{out}/by_key", n, "key")

@@ -8,13 +8,15 @@ rows with the same (topic, partition, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwise.functions.text import decode_utf8, tokens
 from countwise.operators.counts import keyed_count
 
 MESSAGE_ID = ["topic", "partition", "offset"]
+#: Saved positions that are sent to every task, at most; more are shuffled.
+MOST_BROADCAST = 100_000
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -82,42 +84,41 @@ def offset_lag(messages: DataFrame, saves: DataFrame) -> DataFrame:
     """For every consumer and every topic partition: where reading resumes,
     where the partition ends, and how many distinct offsets are pending.
 
-    Consumer names are gathered on the driver (there is one per consumer
-    group) and tagged onto the per-partition summary. The pending count joins
-    the distinct offsets to the small (consumer, partition) start table and is
-    counted with partial aggregation.
+    Each offset is counted once, under the last start position at or before it.
+    What a consumer has pending is the sum of those counts from its start on.
     """
-    ids = distinct_messages(messages.select(*MESSAGE_ID))
-    parts = ids.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"),
-                                                  (F.max("offset") + 1).alias("end_offset"))
-    consumers = [r.consumer for r in saves.select("consumer").distinct().collect()]
-    if not consumers:
-        return parts.select(F.lit(None).cast("string").alias("consumer"), "topic", "partition",
-                            F.col("_lo").alias("start_offset"), "end_offset",
-                            F.lit(0).cast("bigint").alias("pending")).where(F.lit(False))
-    grid = parts.withColumn("consumer", F.explode(F.array(*[F.lit(c) for c in consumers])))
-    latest = resume_positions(saves).select("consumer", "topic", "partition", "next_offset")
-    starts = (grid.join(latest, ["consumer", "topic", "partition"], "left")
-              .select("consumer", "topic", "partition",
-                      F.coalesce("next_offset", "_lo").alias("start_offset"), "end_offset"))
-    s = starts.select(F.col("consumer").alias("_c"), F.col("topic").alias("_t"),
-                      F.col("partition").alias("_p"), F.col("start_offset").alias("_s"))
-    pending = (ids.join(s, (ids["topic"] == s["_t"]) & (ids["partition"] == s["_p"])
-                        & (ids["offset"] >= s["_s"]))
-               .groupBy("_c", "_t", "_p").agg(F.count(F.lit(1)).alias("pending")))
-    return (starts.join(pending, (starts["consumer"] == pending["_c"]) & (starts["topic"] == pending["_t"])
-                        & (starts["partition"] == pending["_p"]), "left")
-            .select("consumer", "topic", "partition", "start_offset", "end_offset",
-                    F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending")))
+    place = ["topic", "partition"]
+    parts = messages.groupBy(*place).agg(F.min("offset").alias("_lo"), (F.max("offset") + 1).alias("end_offset"))
+    names = saves.agg(F.collect_set(F.struct("consumer"))).scalar()
+    latest = resume_positions(saves).select("consumer", *place, "next_offset")
+    starts = (parts.select("*", F.inline(names)).join(latest, ["consumer", *place], "left")
+              .groupBy(*place, F.coalesce("next_offset", "_lo").alias("start_offset"), "end_offset")
+              .agg(F.collect_list(F.struct("consumer")).alias("consumers")))
+    cuts = starts.groupBy(*place).agg(F.collect_list("start_offset").alias("cuts"))
+    counted = (distinct_messages(messages.select(*MESSAGE_ID)).join(cuts, place)
+               .groupBy(*place, F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset"))).alias("start_offset"))
+               .agg(F.count(F.lit(1)).alias("_offsets")))
+    onwards = Window.partitionBy(*place).orderBy(F.desc("start_offset"))
+    return (starts.join(counted, [*place, "start_offset"], "left")
+            .withColumn("pending", F.coalesce(F.sum("_offsets").over(onwards), F.lit(0)))
+            .select(F.inline("consumers"), *place, "start_offset", "end_offset", "pending"))
 
 
 def archive_rows(messages: DataFrame, saves: DataFrame, topic: str = "wordfeed",
                  consumer: str = "archiver") -> DataFrame:
     """(partition, offset, text) of every message of ``topic`` at or after the
-    consumer's start position; copies stay, a null payload prints as ``null``."""
-    starts = start_positions(messages, saves, consumer, topic)
-    msgs = messages.where(F.col("topic") == topic).select("partition", "offset", "value")
-    return (msgs.join(starts, "partition").where(F.col("offset") >= F.col("start_offset"))
+    consumer's start position; copies stay, a null payload prints as ``null``.
+
+    A partition without a saved position is read from its first message, so only the saved
+    positions are joined. Their number is checked before they are broadcast.
+    """
+    saved = (resume_positions(saves.where((F.col("consumer") == consumer) & (F.col("topic") == topic)))
+             .select("partition", "next_offset"))
+    if saved.count() <= MOST_BROADCAST:
+        saved = F.broadcast(saved)
+    return (messages.where((F.col("topic") == topic) & F.col("offset").isNotNull())
+            .select("partition", "offset", "value").join(saved, "partition", "left")
+            .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
             .select("partition", "offset",
                     F.coalesce(decode_utf8("value"), F.lit("null")).alias("text")))
 

@@ -3,16 +3,10 @@ numbered batches, or cut it into consecutive fixed-size batches."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per ordering bucket. A bucket is ranked by one task, so this bounds the
-# rows any single window task sorts.
-ROWS_PER_BUCKET = 250_000
-
 
 def repeat_feed(df: DataFrame, copies: int = 3, copy_col: str = "copy") -> DataFrame:
     """Every row ``copies`` times, numbered 1..copies; 0 copies gives no rows."""
@@ -33,32 +27,27 @@ def repeat_batches(df: DataFrame, batches: int = 9, batch_col: str = "batch_id")
     return df.withColumn(batch_col, F.explode(ids))
 
 
-def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                  bucket_col: str = "_bucket", rows: int | None = None) -> tuple[DataFrame, int]:
+def order_buckets(df: DataFrame, order_col: str, buckets: int | None = None,
+                  bucket_col: str = "_bucket") -> DataFrame:
     """Tag rows with a bucket number that never decreases along ``order_col``.
 
-    Bucket bounds are approximate quantiles, so buckets hold about
-    ``rows_per_bucket`` rows each however the values are spread. Only the
-    bounds (one number per bucket) reach the driver. Returns the tagged frame
-    and the number of buckets.
+    Bucket bounds are approximate quantiles, so buckets hold about equally many
+    rows however the values are spread. There are as many buckets as shuffle
+    partitions unless ``buckets`` says otherwise, so the bounds, which pass
+    through the driver, do not grow with the rows. Nulls come before all values,
+    as in Spark's ascending order.
     """
-    n = df.count() if rows is None else rows
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        return df.withColumn(bucket_col, F.lit(0)), 1
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))
-    splits = sorted(set(float(c) for c in cuts))
-    splits = [float("-inf")] + splits + [float("inf")]
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = df.approxQuantile(order_col, [i / n for i in range(1, n)] or [0.5], 1.0 / (4 * n))
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     tmp = "_order_as_double"
-    tagged = Bucketizer(splits=splits, inputCol=tmp, outputCol=bucket_col,
-                        handleInvalid="keep").transform(
+    tagged = Bucketizer(splits=splits, inputCol=tmp, outputCol=bucket_col, handleInvalid="keep").transform(
         df.withColumn(tmp, F.col(order_col).cast("double")))
-    return tagged.drop(tmp).withColumn(bucket_col, F.col(bucket_col).cast("int")), len(splits) - 1
+    number = F.when(F.col(tmp).isNotNull(), F.col(bucket_col).cast("int"))
+    return tagged.withColumn(bucket_col, F.coalesce(number, F.lit(-1))).drop(tmp)
 
 
-def rank_by(df: DataFrame, order_col: str, rank_col: str = "rank",
-            rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def rank_by(df: DataFrame, order_col: str, rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
     """1-based rank of every row by a unique column, computed in parallel.
 
     A global ``row_number`` would sort every row in one task. Instead rows are
@@ -67,11 +56,9 @@ def rank_by(df: DataFrame, order_col: str, rank_col: str = "rank",
     bucket, so broadcasting it is safe. Bucket bounds are a deterministic
     function of the data, so a recomputed task gets the same ranks.
     """
-    tagged, buckets = order_buckets(df, order_col, rows_per_bucket)
+    tagged = order_buckets(df, order_col, buckets)
     local = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
-    if buckets == 1:
-        return local.withColumn(rank_col, F.col("_local").cast("bigint")).drop("_bucket", "_local")
     sizes = tagged.groupBy("_bucket").count()
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_off"))
@@ -82,7 +69,7 @@ def rank_by(df: DataFrame, order_col: str, rank_col: str = "rank",
 
 def fixed_batches(df: DataFrame, order_col: str = "ordinal", size: int = 3,
                   batch_col: str = "batch_id", first_rank: int | None = None,
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Consecutive batches of ``size`` rows in ``order_col`` order, numbered from 1.
 
     The row at 1-based rank r goes to batch ``(r - 1) div size + 1``; numbering
@@ -90,7 +77,7 @@ def fixed_batches(df: DataFrame, order_col: str = "ordinal", size: int = 3,
     shifts the ranks, which lets a stream continue the numbering of the rows
     that came before.
     """
-    ranked = rank_by(df, order_col, "_rank", rows_per_bucket)
+    ranked = rank_by(df, order_col, "_rank", buckets)
     shift = int(first_rank or 0)
     batch = F.expr(f"(_rank + {shift} - 1) div {int(size)} + 1")
     return ranked.withColumn(batch_col, batch.cast("bigint")).drop("_rank")

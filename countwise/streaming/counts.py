@@ -11,7 +11,6 @@ from countwise.functions.text import decode_utf8, tokens
 from countwise.operators.counts import running_count, split_words
 from countwise.session import job_dir
 from countwise.sinks.text import read_report, write_report
-from countwise.sources.feeds import ROWS_PER_BUCKET
 from countwise.sources.tables import stream_table, table_path
 from countwise.streaming.epochs import EpochHook, EpochLog, KeyedChangelog, run_available, start_foreach
 
@@ -63,7 +62,7 @@ def reliable_word_count(spark: SparkSession, source: str, out_dir: str,
 
 def start_stream_running_count(lines: DataFrame, out_dir: str, on_epoch: EpochHook | None = None,
                                trigger: dict | None = None,
-                               rows_per_bucket: int = ROWS_PER_BUCKET) -> StreamingQuery:
+                               buckets: int | None = None) -> StreamingQuery:
     """One (word, count so far) row per token, counts continuing across
     micro-batches; keys never expire.
 
@@ -78,7 +77,7 @@ def start_stream_running_count(lines: DataFrame, out_dir: str, on_epoch: EpochHo
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.select("line_id", "ordinal", "sentence").persist()
-        local = running_count(batch, rows_per_bucket=rows_per_bucket)
+        local = running_count(batch, buckets=buckets)
         prior = totals.view(spark, before=epoch, only=local.select("word")).withColumnRenamed(
             "count", "_prior")
         counted = (local.join(prior, "word", "left")
@@ -96,9 +95,9 @@ def start_stream_running_count(lines: DataFrame, out_dir: str, on_epoch: EpochHo
 
 def stream_running_count(spark: SparkSession, source: str, out_dir: str,
                          max_files_per_trigger: int = 1, on_epoch: EpochHook | None = None,
-                         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                         buckets: int | None = None) -> DataFrame:
     lines = stream_table(spark, source, "sentence_lines", max_files_per_trigger)
-    run_available(start_stream_running_count(lines, out_dir, on_epoch, rows_per_bucket=rows_per_bucket))
+    run_available(start_stream_running_count(lines, out_dir, on_epoch, buckets=buckets))
     return EpochLog(f"{out_dir}/counts", RUNNING_DDL).read(spark).select("word", "count")
 
 

@@ -29,7 +29,7 @@ def test_running_count_matches_sql(spark, sf001):
 
 def test_running_count_split_into_buckets(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/sentence_lines.parquet")
-    bucketed = counts.running_count(lines, rows_per_bucket=500)
+    bucketed = counts.running_count(lines, buckets=7)
     assert_matches_sql(bucketed, counts.RUNNING_WORD_COUNT_SQL, sf001)
 
 

@@ -17,9 +17,9 @@ def test_diagnostics_match_sql(spark, sf001):
 
 def test_bucketed_running_max_matches_sql(spark, sf001):
     updates = spark.read.parquet(f"{sf001}/count_updates.parquet")
-    assert_matches_sql(dg.stale_count_updates(updates, rows_per_bucket=300), dg.STALE_UPDATES_SQL, sf001)
+    assert_matches_sql(dg.stale_count_updates(updates, buckets=7), dg.STALE_UPDATES_SQL, sf001)
     msgs = spark.read.parquet(f"{sf001}/topic_messages.parquet")
-    assert_matches_sql(dg.topic_partition_lateness(msgs, rows_per_bucket=500),
+    assert_matches_sql(dg.topic_partition_lateness(msgs, buckets=7),
                        dg.PARTITION_LATENESS_SQL, sf001)
 
 

@@ -19,9 +19,9 @@ def test_feed_jobs_match_sql(spark, sf001):
 def test_rank_across_buckets(spark):
     ords = [o * 7 + (o % 3) for o in range(2000)]
     df = spark.createDataFrame([(o,) for o in reversed(ords)], "ordinal long")
-    ranks = {r.ordinal: r["rank"] for r in rank_by(df, "ordinal", rows_per_bucket=150).collect()}
+    ranks = {r.ordinal: r["rank"] for r in rank_by(df, "ordinal", buckets=7).collect()}
     assert ranks == {o: i + 1 for i, o in enumerate(sorted(ords))}
-    batches = fixed_batches(df, rows_per_bucket=150).groupBy("batch_id").count().collect()
+    batches = fixed_batches(df, buckets=7).groupBy("batch_id").count().collect()
     sizes = dict((r.batch_id, r["count"]) for r in batches)
     assert sorted(sizes) == list(range(1, 668)) and set(sizes[b] for b in range(1, 667)) == {3}
 
@@ -45,8 +45,10 @@ def test_layouts(spark, sf001, scratch):
     mean = sum(sizes.values()) / 64
     assert len(sizes) == 64 and all(abs(s - mean) <= 0.1 * mean for s in sizes.values())
     by_key = rp.run_repartition_by_key(spark, sf001, out_dir=scratch)
-    files = by_key.select("key", F.input_file_name().alias("f")).distinct().groupBy("key").count()
-    assert files.where("count > 1").count() == 0
+    folder = F.regexp_extract(F.input_file_name(), "key_group=([0-9]+)/", 1)
+    folders = by_key.select("key", folder.alias("f")).distinct()
+    assert folders.where("f = ''").count() == 0 and folders.select("f").distinct().count() <= 64
+    assert folders.groupBy("key").count().where("count > 1").count() == 0
     assert _multiset(by_key.select(*even.columns)) == source
 
 

@@ -64,7 +64,7 @@ def test_hot_word_is_split_over_buckets(spark):
     # one word makes up a third of all tokens
     rows = [(i, i * 2, f"hot w{i % 17} x{i % 5}") for i in range(3000)]
     lines = spark.createDataFrame(rows, "line_id long, ordinal long, sentence string")
-    got = counts.running_count(lines, rows_per_bucket=200)
+    got = counts.running_count(lines, buckets=7)
     plan = _plan(got)
     assert "hashpartitioning(word" in plan and "_bucket" in plan
     hot = sorted(r["count"] for r in got.where("word = 'hot'").collect())

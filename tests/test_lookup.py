@@ -59,7 +59,7 @@ def test_lookup_at_request_time_matches_sql(spark, sf001):
     assert_matches_sql(lj.run_lookup_at_request_time(spark, sf001), lj.TOTALS_AT_REQUEST_TIME_SQL, sf001)
     lines = spark.read.parquet(f"{sf001}/sentence_lines.parquet")
     reqs = spark.read.parquet(f"{sf001}/lookup_requests.parquet")
-    assert_matches_sql(lookup.lookup_at_time(reqs, lines, rows_per_bucket=200),
+    assert_matches_sql(lookup.lookup_at_time(reqs, lines, buckets=7),
                        lj.TOTALS_AT_REQUEST_TIME_SQL, sf001)
 
 

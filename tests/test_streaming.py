@@ -55,7 +55,7 @@ def test_keyed_count_and_report_survive_restart(spark, small, scratch):
 def test_running_count_continues_across_micro_batches(spark, small, scratch):
     feed = _feed(spark, small, "sentence_lines", "ordinal", scratch)
     batch = counts.running_count(_table(spark, small, "sentence_lines")).select("word", "count")
-    got = _restart(sc.stream_running_count, spark, feed, f"{scratch}/running", rows_per_bucket=40)
+    got = _restart(sc.stream_running_count, spark, feed, f"{scratch}/running", buckets=7)
     assert norm_rows(got.collect()) == norm_rows(batch.collect())
 
 

@@ -102,3 +102,18 @@ def test_saved_starting_offsets_fall_back_to_earliest(spark):
         "consumer string, topic string, partition int, next_offset long, saved_at timestamp_ntz")
     got = json.loads(saved_starting_offsets(saves, "archiver", "wordfeed", [0, 1]))
     assert got == {"wordfeed": {"0": 7, "1": EARLIEST}}
+
+
+def test_lag_with_gaps_copies_and_a_start_behind_the_end(spark):
+    import datetime
+    t = datetime.datetime(2026, 3, 1)
+    messages = spark.createDataFrame([("feed", 0, o) for o in (3, 4, 4, 7, 9)] + [("feed", 1, 5)],
+                                     "topic string, partition int, offset long")
+    saves = spark.createDataFrame(
+        [("a", "feed", 0, 4, t), ("b", "feed", 0, 8, t), ("c", "feed", 0, 10, t), ("d", "feed", 0, 4, t),
+         ("a", "feed", 1, 2, t)], "consumer string, topic string, partition int, next_offset long, saved_at timestamp")
+    got = {(r.consumer, r.partition): (r.start_offset, r.end_offset, r.pending)
+           for r in topic.offset_lag(messages, saves).collect()}
+    assert got == {("a", 0): (4, 10, 3), ("b", 0): (8, 10, 1), ("c", 0): (10, 10, 0), ("d", 0): (4, 10, 3),
+                   ("a", 1): (2, 6, 1), ("b", 1): (5, 6, 1), ("c", 1): (5, 6, 1), ("d", 1): (5, 6, 1)}
+    assert topic.offset_lag(messages, saves.limit(0)).count() == 0
