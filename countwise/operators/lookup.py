@@ -135,7 +135,8 @@ def lookup_at_time(requests: DataFrame, lines: DataFrame,
               .unionByName(toks.select("word", F.col("asked_at").alias("t"), F.lit(1).alias("kind"),
                                        F.lit(0).cast("bigint").alias("w"), "request_id", "index")))
     events = events.withColumn("_tm", F.unix_micros(F.col("t").cast("timestamp")))
-    tagged = order_buckets(events, "_tm", buckets)
+    times = lines.select(F.unix_micros(F.col("emitted_at").cast("timestamp")).alias("_tm"))
+    tagged = order_buckets(events, "_tm", buckets, bounds_from=times)
     summed = running_sum(tagged, ["word"], ["_tm", "kind"], "w", "_upto",
                          "_bucket")
     return (summed.where(F.col("kind") == 1)

@@ -16,15 +16,14 @@ def repartition_even(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
-def write_by_key(df: DataFrame, path: str, n: int, key: str, files: int = 8) -> DataFrame:
+def write_by_key(df: DataFrame, path: str, n: int, key: str) -> DataFrame:
     """Write ``n`` folders by the hash of ``key`` and return the rows as stored.
 
-    All rows of a key (null included) share one folder. Each folder is written by up to
-    ``files`` tasks, chosen by the whole row, so a hot key does not wait for a single task.
+    All rows of a key (null included) share one folder. Adaptive execution lets several tasks
+    write a large folder, so a hot key does not wait for a single task.
     """
     placed = df.withColumn("key_group", F.pmod(F.xxhash64(key), F.lit(n)))
-    spread = placed.repartition(n * files, "key_group", F.pmod(F.xxhash64(*df.columns), F.lit(files)))
-    spread.write.mode("overwrite").partitionBy("key_group").parquet(path)
+    placed.hint("rebalance", "key_group").write.mode("overwrite").partitionBy("key_group").parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 

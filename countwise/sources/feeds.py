@@ -28,17 +28,18 @@ def repeat_batches(df: DataFrame, batches: int = 9, batch_col: str = "batch_id")
 
 
 def order_buckets(df: DataFrame, order_col: str, buckets: int | None = None,
-                  bucket_col: str = "_bucket") -> DataFrame:
+                  bucket_col: str = "_bucket", bounds_from: DataFrame | None = None) -> DataFrame:
     """Tag rows with a bucket number that never decreases along ``order_col``.
 
     Bucket bounds are approximate quantiles, so buckets hold about equally many
     rows however the values are spread. There are as many buckets as shuffle
     partitions unless ``buckets`` says otherwise, so the bounds, which pass
     through the driver, do not grow with the rows. Nulls come before all values,
-    as in Spark's ascending order.
+    as in Spark's ascending order. ``bounds_from`` is a cheaper frame whose
+    ``order_col`` is spread alike; the bounds are then taken from it.
     """
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = df.approxQuantile(order_col, [i / n for i in range(1, n)] or [0.5], 1.0 / (4 * n))
+    cuts = (df if bounds_from is None else bounds_from).approxQuantile(order_col, [i / n for i in range(1, n)] or [0.5], 1.0 / (4 * n))
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     tmp = "_order_as_double"
     tagged = Bucketizer(splits=splits, inputCol=tmp, outputCol=bucket_col, handleInvalid="keep").transform(
