@@ -7,6 +7,7 @@ them becomes one space. Positions refer to the original text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,18 +19,20 @@ BORDER = 0x10FFFF
 BORDER_RUN = 64
 
 
-def _letters() -> np.ndarray:
-    """For each character up to U+FFFF: its lower case if it is a letter or digit, else a space."""
+def _lowered(kept: Callable[[str], bool]) -> np.ndarray:
+    """For each character up to U+FFFF: its lower case if it is kept, else a space."""
     table = np.full(1 << 16, 32, np.uint32)
     for code in range(1 << 16):
         char = chr(code)
-        if char.isalnum():
+        if kept(char):
             lower = char.lower()
             table[code] = ord(lower) if len(lower) == 1 else code
     return table
 
 
-LETTERS = _letters()
+LETTERS = _lowered(str.isalnum)
+#: Keeps punctuation, so that words are those of ``str.split``.
+VISIBLE = _lowered(lambda char: not char.isspace())
 
 
 class Characters(NamedTuple):
@@ -39,11 +42,11 @@ class Characters(NamedTuple):
     starts: np.ndarray
 
 
-def normalised(texts: list[str]) -> Characters:
+def normalised(texts: list[str], table: np.ndarray = LETTERS) -> Characters:
     """The texts as one array, with borders between them."""
     border = chr(BORDER) * BORDER_RUN
     joined = np.frombuffer((border.join(texts) + border).encode("utf-32-le", "surrogatepass"), "<u4")
-    codes = np.where(joined < 1 << 16, LETTERS[joined & 0xFFFF], joined)
+    codes = np.where(joined < 1 << 16, table[joined & 0xFFFF], joined)
     gap = codes == 32
     places = np.flatnonzero(~(gap & np.concatenate([[True], gap[:-1]])))
     starts = np.cumsum([0] + [len(t) + BORDER_RUN for t in texts[:-1]]) if texts else np.zeros(0, np.int64)
