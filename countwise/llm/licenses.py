@@ -14,6 +14,7 @@ table gives an empty result; other columns play no part.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ GRAM = 8
 WINDOW = 5
 PIECE = 120
 CHARS_PER_EDIT = 10
+#: A character that no template holds.
+NOTHING = chr(0x10FFFE)
 #: Share of a template's characters that a text must hold.
 LEAST_COVERAGE = 0.8
 
@@ -81,24 +84,82 @@ class LicenseFinder:
                     self.owners.append(len(self.names) - 1)
         self.index = PassageIndex(pieces, GRAM)
 
+    def _places(self, texts: list[str]) -> dict[tuple[int, int], list[tuple[int, int, int]]]:
+        """(start, end, characters held) of every place of each piece, by text number and piece.
+
+        Of two equal places near each other one search finds only the first, so texts are
+        searched again without what was found until nothing is left.
+        """
+        places: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        left = dict(enumerate(texts))
+        while left:
+            numbers, spans = list(left), {}
+            for n, piece, edits, length, start, end in self.index.search(list(left.values())):
+                places.setdefault((numbers[n], piece), []).append((start, end, length - edits))
+                spans.setdefault(numbers[n], set()).add((start, end))
+            left = {n: _without(left[n], found) for n, found in spans.items()}
+        return places
+
     def search(self, texts: list[str], least: float) -> list[tuple[int, str, float, int, int]]:
         """(text number, license, coverage, start, end); of overlapping notices the best-covered one."""
-        pieces: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, piece, edits, length, start, end in self.index.search(texts):
-            pieces[text, piece] = max(pieces.get((text, piece), (0, 0, 0)), (length - edits, -start, end))
-        found: dict[tuple[int, int], list[int]] = {}
-        for (text, piece), (held, start, end) in pieces.items():
-            row = found.setdefault((text, self.owners[piece]), [0, -start, end])
-            row[:] = row[0] + held, min(row[1], -start), max(row[2], end)
-        rows = sorted(((text, -held / self.lengths[k], start - end, self.names[k], start, end)
-                       for (text, k), (held, start, end) in found.items() if held >= least * self.lengths[k]))
+        hits: dict[tuple[int, int], list[tuple[int, int, int, int]]] = {}
+        for (text, piece), places in self._places(texts).items():
+            hits.setdefault((text, self.owners[piece]), []).extend(
+                (start, end, piece, held) for start, end, held in _distinct(places))
+        rows = sorted((text, -held / self.lengths[k], start - end, self.names[k], start, end)
+                      for (text, k), found in hits.items() for start, end, held in _copies(found)
+                      if held >= least * self.lengths[k])
         kept: list[tuple[int, str, float, int, int]] = []
+        taken: list[tuple[int, int, int]] = []
         for text, coverage, _, name, start, end in rows:
-            if not any(t == text and start < b and a < end for t, _, _, a, b in kept[-len(self.names):]):
+            at = bisect_left(taken, (text, end, 0))  # the last one that starts before this one's end
+            if not at or taken[at - 1][0] != text or taken[at - 1][2] <= start:
+                taken.insert(at, (text, start, end))
                 kept.append((text, name, -coverage, start, end))
         return kept
 
 
+def _without(text: str, spans: set[tuple[int, int]]) -> str:
+    """The text with the spans replaced by as many characters that match nothing."""
+    parts, at = [], 0
+    for start, end in sorted(spans):
+        parts += [text[at:start], NOTHING * (end - max(at, start))]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
+def _distinct(places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The best of places (start, end, held) that overlap by more than half."""
+    kept: list[tuple[int, int, int]] = []
+    for start, end, held in sorted(places):
+        if kept and 2 * (kept[-1][1] - start) > end - start:
+            kept[-1] = max(kept[-1], (start, end, held), key=lambda place: place[2])
+        else:
+            kept.append((start, end, held))
+    return kept
+
+
+def _copies(hits: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int]]:
+    """(start, end, characters held) of each copy of a template, from hits (start, end, piece, held).
+
+    A piece belongs to the copy whose last piece comes before it in the template and ends
+    close before it in the text.
+    """
+    reach = 2 * PIECE * (1 + max(hit[2] for hit in hits) - min(hit[2] for hit in hits))
+    done, near = [], []
+    for start, end, piece, held in sorted(hits):
+        done += [copy for copy in near if start - copy[1] > reach]
+        near = [copy for copy in near if start - copy[1] <= reach]
+        fits = [copy for copy in near if copy[3] < piece
+                and -GRAM <= start - copy[1] <= PIECE * (2 * (piece - copy[3]) - 1)]
+        if fits:
+            copy = max(fits, key=lambda c: c[3])
+            copy[1:] = end, copy[2] + held, piece
+        else:
+            near.append([start, end, held, piece])
+    return [(start, end, held) for start, end, held, _ in done + near]
+
+
 def license_notices(documents: DataFrame, templates=TEMPLATES, least: float = LEAST_COVERAGE,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, license, coverage, start, end) of each notice, in characters of the text."""
