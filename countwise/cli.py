@@ -15,12 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from countwise.operators import counts, current, custom, diagnostics, relational, replay, repartition
-from countwise.plans import batch_word_count, feed_jobs, feed_reports, lookup_jobs, topic_jobs, word_count
+from countwise.plans import batch_word_count, feed_jobs, feed_reports, lookup_jobs, stream_jobs, topic_jobs, word_count
 from countwise.session import build_session
-from countwise.streaming import batches, joins, requests
-from countwise.streaming import counts as stream_counts
-from countwise.streaming import replay as stream_replay
-from countwise.streaming import topic as stream_topic
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "split_words": counts.run_split_words,
@@ -68,17 +64,21 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "custom_row_filter": custom.run_custom_row_filter,
     "custom_flat_map": custom.run_custom_flat_map,
     "custom_batch_fold": custom.run_custom_batch_fold,
-    "custom_batch_writer": batches.run_custom_batch_writer,
-    "stream_keyed_count": stream_counts.run_stream_keyed_count,
-    "stream_running_count": stream_counts.run_stream_running_count,
-    "update_stream_report": stream_counts.run_update_stream_report,
-    "stream_topic_word_count": stream_counts.run_stream_topic_word_count,
-    "stream_fixed_batches": batches.run_stream_fixed_batches,
-    "stream_batch_join": joins.run_stream_batch_join,
-    "stream_merge_transactional": stream_replay.run_stream_merge_transactional,
-    "stream_merge_opaque": stream_replay.run_stream_merge_opaque,
-    "stream_request_lookup": requests.run_stream_request_lookup,
-    "topic_stream_archive": stream_topic.run_topic_stream_archive,
+    "custom_batch_writer": stream_jobs.run_custom_batch_writer,
+    "stream_keyed_count": stream_jobs.run_stream_keyed_count,
+    "stream_running_count": stream_jobs.run_stream_running_count,
+    "update_stream_report": stream_jobs.run_update_stream_report,
+    "stream_topic_word_count": stream_jobs.run_stream_topic_word_count,
+    "stream_fixed_batches": stream_jobs.run_stream_fixed_batches,
+    "stream_batch_join": stream_jobs.run_stream_batch_join,
+    "stream_merge_transactional": stream_jobs.run_stream_merge_transactional,
+    "stream_merge_opaque": stream_jobs.run_stream_merge_opaque,
+    "stream_request_lookup": stream_jobs.run_stream_request_lookup,
+    "topic_stream_archive": stream_jobs.run_topic_stream_archive,
+    "reliable_word_count": stream_jobs.run_reliable_word_count,
+    "resumable_batch_word_count": stream_jobs.run_resumable_batch_word_count,
+    "stream_filter_join_export": stream_jobs.run_stream_filter_join_export,
+    "stream_join_late_rows": stream_jobs.run_stream_join_late_rows,
     "stale_count_updates": diagnostics.run_stale_count_updates,
     "topic_partition_lateness": diagnostics.run_topic_partition_lateness,
     "unmatched_batch_users": diagnostics.run_unmatched_batch_users,

@@ -7,8 +7,6 @@ names a particular data folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,22 +39,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(tables_dir, name))
 
 
-def stream_path(path: str) -> str:
-    """A path the file stream source accepts.
+def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Streaming read of a table: the Parquet files that a feed appends to the folder ``path``.
 
-    The source lists a folder; a table stored as a single file is named
-    through a one-name glob of its parent folder instead.
+    A micro-batch takes all files that are new.
     """
-    if os.path.isfile(path):
-        parent, name = os.path.split(path)
-        return f"{parent}/{{{name}}}"
-    return path
-
-
-def stream_table(spark: SparkSession, path: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a table (a folder of Parquet files, or one file)."""
-    reader = spark.readStream.schema(schema_of(name))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return spark.readStream.schema(schema_of(name)).parquet(path)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countwise.operators.counts import batch_word_counts
-from countwise.session import job_dir
 from countwise.sinks.batches import read_batches, write_audit, write_batch_table
 from countwise.sources.feeds import fixed_batches
-from countwise.sources.tables import stream_table, table_path
+from countwise.sources.tables import stream_table
 from countwise.streaming.epochs import EpochHook, EpochLog, run_available, start_foreach
 
 NUMBERED_DDL = "line_id BIGINT, ordinal BIGINT, batch_id BIGINT"
@@ -56,8 +55,8 @@ def start_stream_fixed_batches(lines: DataFrame, out_dir: str, size: int = 3,
 
 
 def stream_fixed_batches(spark: SparkSession, source: str, out_dir: str, size: int = 3,
-                         max_files_per_trigger: int = 1, on_epoch: EpochHook | None = None) -> DataFrame:
-    lines = stream_table(spark, source, "sentence_lines", max_files_per_trigger)
+                         on_epoch: EpochHook | None = None) -> DataFrame:
+    lines = stream_table(spark, source, "sentence_lines")
     run_available(start_stream_fixed_batches(lines, out_dir, size, on_epoch))
     return EpochLog(f"{out_dir}/batches", NUMBERED_DDL).read(spark).drop("epoch")
 
@@ -96,9 +95,8 @@ def finish_batch_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def resumable_batch_word_count(spark: SparkSession, source: str, out_dir: str, size: int = 3,
-                               max_files_per_trigger: int = 1,
                                on_epoch: EpochHook | None = None) -> DataFrame:
-    lines = stream_table(spark, source, "sentence_lines", max_files_per_trigger)
+    lines = stream_table(spark, source, "sentence_lines")
     run_available(start_resumable_batch_word_count(lines, out_dir, size, on_epoch))
     return finish_batch_word_count(spark, out_dir)
 
@@ -121,22 +119,9 @@ def epoch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_stream_fixed_batches(spark: SparkSession, tables_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
-    out = out_dir or job_dir(spark, "stream_fixed_batches")
-    return stream_fixed_batches(spark, table_path(tables_dir, "sentence_lines"), out)
-
-
-def run_custom_batch_writer_on(spark: SparkSession, source: str, out_dir: str,
-                               max_files_per_trigger: int = 1) -> DataFrame:
+def write_each_batch(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Sentence lines at ``source`` streamed to a per-micro-batch writer;
     returns what it stored, with each row's micro-batch id in ``epoch``."""
-    lines = stream_table(spark, source, "sentence_lines", max_files_per_trigger)
+    lines = stream_table(spark, source, "sentence_lines")
     run_available(each_batch(lines, epoch_folder_writer(f"{out_dir}/batches"), f"{out_dir}/checkpoint"))
     return spark.read.parquet(f"{out_dir}/batches")
-
-
-def run_custom_batch_writer(spark: SparkSession, tables_dir: str,
-                            out_dir: str | None = None) -> DataFrame:
-    out = out_dir or job_dir(spark, "custom_batch_writer")
-    return run_custom_batch_writer_on(spark, table_path(tables_dir, "sentence_lines"), out)

@@ -74,66 +74,6 @@ class TextEpochLog:
             return _empty(spark, "value STRING, epoch INT")
 
 
-class KeyedChangelog:
-    """A keyed table kept as upserts: each micro-batch writes its changed rows,
-    and a read takes the latest row of every key.
-
-    Every ``compact_every`` epochs the current view is written as a snapshot,
-    so a read scans the last snapshot plus the epochs after it, not the whole
-    history.
-    """
-
-    def __init__(self, path: str, keys: list[str], values: list[str], ddl: str,
-                 compact_every: int = 16):
-        self.path = path.rstrip("/")
-        self.keys = keys
-        self.values = values
-        self.ddl = ddl
-        self.compact_every = compact_every
-        self.changes = EpochLog(f"{self.path}/changes", ddl)
-
-    def write(self, df: DataFrame, epoch: int) -> None:
-        self.changes.write(df.select(*self.keys, *self.values), epoch)
-        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
-            self.compact(df.sparkSession, epoch)
-
-    def _snapshot_upto(self, spark: SparkSession, before: int | None) -> int | None:
-        index = read_or_empty(spark, f"{self.path}/snapshot_index", "upto INT")
-        if before is not None:
-            index = index.where(F.col("upto") < F.lit(int(before)))
-        return index.agg(F.max("upto")).first()[0]
-
-    def view(self, spark: SparkSession, before: int | None = None,
-             only: DataFrame | None = None, snapshot_before: int | None = None) -> DataFrame:
-        """The latest row of every key written in epochs before ``before`` (all
-        if None). With ``only`` (a frame of non-null keys), just those keys:
-        the rows are cut by a semi-join before the latest-row aggregation.
-        ``snapshot_before`` limits which snapshot may be used (default: any
-        before ``before``)."""
-        upto = self._snapshot_upto(spark, before if snapshot_before is None else snapshot_before)
-        changes = self.changes.read(spark, before)
-        if upto is not None:
-            changes = changes.where(F.col("epoch") > F.lit(upto))
-            snap = spark.read.parquet(f"{self.path}/snapshots/upto={upto}").withColumn(
-                "epoch", F.lit(upto))
-            changes = changes.unionByName(snap.select(*changes.columns))
-        if only is not None:
-            changes = changes.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
-        # a key is written at most once per epoch, so each value's max_by over
-        # the epoch picks the same latest row; plain columns keep the buffers
-        # fixed-width, which lets Spark use a hash aggregate
-        return changes.groupBy(*self.keys).agg(*[F.max_by(v, "epoch").alias(v) for v in self.values])
-
-    def compact(self, spark: SparkSession, upto: int) -> None:
-        """Snapshot the view through epoch ``upto``, built from an older
-        snapshot, so a rerun of epoch ``upto`` rebuilds its snapshot from the
-        rewritten changes."""
-        self.view(spark, before=upto + 1, snapshot_before=upto).write.mode("overwrite").parquet(
-            f"{self.path}/snapshots/upto={int(upto)}")
-        spark.createDataFrame([(int(upto),)], "upto INT").write.mode("append").parquet(
-            f"{self.path}/snapshot_index")
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with the available-now trigger; failures raise."""
     query.awaitTermination()

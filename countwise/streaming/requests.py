@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from countwise.operators.lookup import lookup_responses
-from countwise.plans.lookup_jobs import store_totals
-from countwise.session import job_dir
-from countwise.sources.tables import read_table, stream_table, table_path
+from countwise.sources.tables import stream_table
 from countwise.streaming.epochs import EpochHook, EpochLog, run_available, start_foreach
 
 RESPONSES_DDL = "request_id BIGINT, args STRING, response STRING"
@@ -30,18 +28,9 @@ def start_stream_request_lookup(requests: DataFrame, totals_path: str, out_dir:
     return start_foreach(requests, handle, f"{out_dir}/checkpoint", "append", trigger)
 
 
-def stream_request_lookup(spark: SparkSession, lines: DataFrame, requests_source: str, out_dir: str,
-                          max_files_per_trigger: int = 1,
+def stream_request_lookup(spark: SparkSession, source: str, out_dir: str, totals_path: str,
                           on_epoch: EpochHook | None = None) -> DataFrame:
-    """Commit the totals of ``lines`` first, then answer the request stream."""
-    store_totals(lines, f"{out_dir}/totals")
-    requests = stream_table(spark, requests_source, "lookup_requests", max_files_per_trigger)
-    run_available(start_stream_request_lookup(requests, f"{out_dir}/totals", out_dir, on_epoch))
+    """Answer the requests that are new at ``source`` and return all responses so far."""
+    requests = stream_table(spark, source, "lookup_requests")
+    run_available(start_stream_request_lookup(requests, totals_path, out_dir, on_epoch))
     return EpochLog(f"{out_dir}/responses", RESPONSES_DDL).read(spark).drop("epoch")
-
-
-def run_stream_request_lookup(spark: SparkSession, tables_dir: str,
-                              out_dir: str | None = None) -> DataFrame:
-    out = out_dir or job_dir(spark, "stream_request_lookup")
-    return stream_request_lookup(spark, read_table(spark, tables_dir, "sentence_lines"),
-                                 table_path(tables_dir, "lookup_requests"), out)

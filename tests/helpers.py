@@ -43,39 +43,3 @@ def assert_matches_sql(df, sql: str, tables_dir: str, names: list[str] | None =
     assert not missing and not extra, (
         f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
-
-
-def stage_feed(spark, df, order_col: str, parts: int, dest: str) -> str:
-    """Write ``df`` into ``dest`` as ``parts`` files in ``order_col`` order,
-    each file newer than the one before, so a file stream reads them in order."""
-    import os
-    import time
-
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    n = df.count()
-    ranked = df.withColumn("_r", F.row_number().over(Window.orderBy(order_col)) - 1)
-    base = time.time() - 10_000
-    for i in range(parts):
-        lo, hi = i * n // parts, (i + 1) * n // parts
-        before = set(os.listdir(dest)) if os.path.isdir(dest) else set()
-        (ranked.where((F.col("_r") >= lo) & (F.col("_r") < hi)).drop("_r")
-         .coalesce(1).write.mode("append").parquet(dest))
-        for name in set(os.listdir(dest)) - before:
-            if name.endswith(".parquet"):
-                os.utime(os.path.join(dest, name), (base + i * 10, base + i * 10))
-    return dest
-
-
-class FailOnce:
-    """Raises once, after the given epoch has written its output."""
-
-    def __init__(self, epoch: int):
-        self.epoch = epoch
-        self.fired = False
-
-    def __call__(self, epoch: int) -> None:
-        if epoch == self.epoch and not self.fired:
-            self.fired = True
-            raise RuntimeError("failure raised by the test after a write")

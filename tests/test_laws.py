@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from countwise.operators import counts, relational, topic
 from countwise.plans.batch_word_count import batch_counts_of
 from countwise.streaming import counts as sc
-from helpers import norm_rows, stage_feed
+from countwise.streaming.feeds import replay_tables
+from helpers import norm_rows
 
 
 def _lines(spark, sf001):
@@ -34,14 +35,14 @@ def test_maxima_and_batch_sums_equal_totals(spark, sf001):
     assert counts.word_counts(lines).agg(F.min("count")).first()[0] >= 1
 
 
-def test_stream_totals_do_not_depend_on_trigger_size(spark, data_root, scratch):
+def test_stream_totals_do_not_depend_on_how_lines_arrive(spark, data_root, scratch):
     small = os.path.join(data_root, "sf0.001")
-    lines = spark.read.parquet(f"{small}/sentence_lines.parquet")
-    feed = stage_feed(spark, lines, "ordinal", 4, f"{scratch}/feed")
-    one = sc.stream_keyed_count(spark, feed, f"{scratch}/one", max_files_per_trigger=1)
-    two = sc.stream_keyed_count(spark, feed, f"{scratch}/two", max_files_per_trigger=3)
-    assert norm_rows(one.collect()) == norm_rows(two.collect()) == norm_rows(
-        counts.word_counts(lines).collect())
+    want = norm_rows(counts.word_counts(_lines(spark, small)).collect())
+    for appends in (1, 3):
+        out = f"{scratch}/{appends}"
+        got = replay_tables(spark, small, {"sentence_lines": "ordinal"}, out,
+                            lambda feed: sc.stream_keyed_count(spark, feed, f"{out}/job"), appends=appends)
+        assert norm_rows(got.collect()) == want
 
 
 def _plan(df):

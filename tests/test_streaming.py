@@ -1,3 +1,5 @@
+"""Stream jobs over tables that arrive bit by bit, against the batch jobs over the whole tables."""
+
 import collections
 import os
 
@@ -8,17 +10,18 @@ from countwise.operators import counts, replay
 from countwise.operators.lookup import lookup_responses
 from countwise.operators.relational import filter_join_export, user_code_join
 from countwise.operators.topic import topic_word_counts
+from countwise.plans import stream_jobs as jobs
 from countwise.plans.batch_word_count import BATCH_AUDIT_SQL, batch_counts_of
 from countwise.sinks.batches import read_audit
 from countwise.sinks.text import read_records, read_report
 from countwise.sources.feeds import fixed_batches
-from countwise.streaming import batches as sb
-from countwise.streaming import counts as sc
-from countwise.streaming import joins as sj
-from countwise.streaming import replay as sr
-from countwise.streaming import requests as sq
-from countwise.streaming import topic as st
-from helpers import FailOnce, assert_matches_sql, norm_rows, stage_feed
+from countwise.sources.tables import read_table, stream_table
+from countwise.streaming import counts as stream_counts
+from countwise.streaming import joins
+from countwise.streaming.epochs import run_available
+from countwise.streaming.feeds import StopOnce, ordered_ranges, replay_tables
+from countwise.streaming.replay import keep_first_delivery, keep_last_delivery, stream_merge
+from helpers import assert_matches_sql, norm_rows
 
 
 @pytest.fixture(scope="module")
@@ -26,164 +29,175 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def _table(spark, small, name):
-    return spark.read.parquet(f"{small}/{name}.parquet")
+def _same(got, want):
+    assert norm_rows(got.collect()) == norm_rows(want.collect())
 
 
-def _feed(spark, small, name, order, scratch, parts=3):
-    return stage_feed(spark, _table(spark, small, name), order, parts, f"{scratch}/feed_{name}")
+def test_ranges_follow_each_other(spark, small):
+    for name, order in (("sentence_lines", "ordinal"), ("batch_deliveries", "delivered_at")):
+        table = read_table(spark, small, name)
+        parts = [[row[0] for row in part.select(order).collect()] for part in ordered_ranges(table, order, 4)]
+        assert sum(map(len, parts)) == table.count() and min(map(len, parts)) > 0
+        assert all(max(one) < min(other) for one, other in zip(parts, parts[1:]))
+    odd = spark.createDataFrame([(None,), (3,), (3,), (3,)], "v long")
+    assert [part.count() for part in ordered_ranges(odd, "v", 3)] == [4, 0, 0]
+    assert [part.count() for part in ordered_ranges(odd.limit(0), "v", 3)] == [0, 0, 0]
 
 
-def _restart(run, *args, fail_epoch=1, **kwargs):
-    hook = FailOnce(fail_epoch)
-    with pytest.raises(StreamingQueryException):
-        run(*args, on_epoch=hook, **kwargs)
-    assert hook.fired
-    return run(*args, **kwargs)
-
-
-def test_keyed_count_and_report_survive_restart(spark, small, scratch):
-    feed = _feed(spark, small, "sentence_lines", "ordinal", scratch)
-    want = norm_rows(counts.word_counts(_table(spark, small, "sentence_lines")).collect())
-    totals = _restart(sc.stream_keyed_count, spark, feed, f"{scratch}/totals")
-    assert norm_rows(totals.collect()) == want
-    report = _restart(sc.reliable_word_count, spark, feed, f"{scratch}/reliable")
-    assert norm_rows(report.collect()) == want
-    assert norm_rows(read_report(spark, f"{scratch}/reliable/report").collect()) == want
-
-
-def test_running_count_continues_across_micro_batches(spark, small, scratch):
-    feed = _feed(spark, small, "sentence_lines", "ordinal", scratch)
-    batch = counts.running_count(_table(spark, small, "sentence_lines")).select("word", "count")
-    got = _restart(sc.stream_running_count, spark, feed, f"{scratch}/running", buckets=7)
-    assert norm_rows(got.collect()) == norm_rows(batch.collect())
-
-
-def test_fixed_batches_and_per_batch_counts_survive_restart(spark, small, scratch):
-    lines = _table(spark, small, "sentence_lines")
-    feed = _feed(spark, small, "sentence_lines", "ordinal", scratch, parts=4)
-    want = fixed_batches(lines.select("line_id", "ordinal")).select("line_id", "ordinal", "batch_id")
-    got = _restart(sb.stream_fixed_batches, spark, feed, f"{scratch}/fixed")
-    assert norm_rows(got.select("line_id", "ordinal", "batch_id").collect()) == norm_rows(want.collect())
-    stored = _restart(sb.resumable_batch_word_count, spark, feed, f"{scratch}/resumable")
-    assert norm_rows(stored.select("batch_id", "word", "count").collect()) == norm_rows(
-        batch_counts_of(lines).collect())
-    audit = read_audit(spark, f"{scratch}/resumable/audit")
-    assert_matches_sql(audit, BATCH_AUDIT_SQL, small)
-
-
-def test_update_report_keeps_greatest(spark, small, scratch):
-    feed = _feed(spark, small, "count_updates", "emitted_at", scratch)
-    got = _restart(sc.update_stream_report, spark, feed, f"{scratch}/updates")
-    want = counts.keyed_max(_table(spark, small, "count_updates"))
-    assert norm_rows(got.collect()) == norm_rows(want.collect())
-    lines = read_records(spark, f"{scratch}/updates/report").collect()
-    assert len(lines) == got.count()
-
-
-def test_topic_streams(spark, small, scratch):
-    msgs = _table(spark, small, "topic_messages")
-    # every message delivered again in a later file
-    doubled = msgs.unionByName(msgs.where("offset % 5 = 0"))
-    feed = stage_feed(spark, doubled, "timestamp", 3, f"{scratch}/feed_topic")
-    got = _restart(sc.stream_topic_word_count, spark, feed, f"{scratch}/topic_words")
-    assert norm_rows(got.collect()) == norm_rows(topic_word_counts(msgs).collect())
-    archived = _restart(st.topic_stream_archive, spark, feed, f"{scratch}/archive")
-    want = collections.Counter(
-        (m.partition, m.offset, "null" if m.value is None else bytes(m.value).decode("utf-8", "replace"))
-        for m in doubled.collect() if m.topic == "wordfeed")
-    assert collections.Counter((r.partition, r.offset, r.text) for r in archived.collect()) == want
-    assert read_records(spark, f"{scratch}/archive/text").count() == sum(want.values())
-
-
-def test_stream_join_matches_batch_join(spark, small, scratch):
-    users, codes = _table(spark, small, "user_records"), _table(spark, small, "code_records")
-    ufeed = stage_feed(spark, users, "batch_id", 3, f"{scratch}/feed_users")
-    cfeed = stage_feed(spark, codes, "batch_id", 2, f"{scratch}/feed_codes")
-    got = sj.stream_join(spark, ufeed, cfeed, f"{scratch}/join")
-    assert norm_rows(got.collect()) == norm_rows(user_code_join(users, codes).collect())
-    exported = _restart(sj.stream_join, spark, ufeed, cfeed, f"{scratch}/export", prefix="186",
-                        export=True, fail_epoch=0)
-    assert norm_rows(exported.collect()) == norm_rows(filter_join_export(users, codes).collect())
-    lines = read_records(spark, f"{scratch}/export/lines").collect()
-    assert sorted(r.value for r in lines) == sorted(r.line for r in exported.collect())
+def test_totals_can_be_read_after_every_append(spark, small, scratch):
+    seen = []
 
+    def job(feed, **hooks):
+        totals = stream_counts.stream_keyed_count(spark, feed, f"{scratch}/job", **hooks)
+        arrived = counts.word_counts(spark.read.parquet(feed))
+        seen.append(norm_rows(totals.collect()) == norm_rows(arrived.collect()))
+        return totals
 
+    totals = replay_tables(spark, small, {"sentence_lines": "ordinal"}, scratch, job, rehearse_failure=True)
+    assert seen == [True] * 4
+    _same(totals, counts.word_counts(read_table(spark, small, "sentence_lines")))
 
-def test_stream_join_keeps_batch_zero(spark, scratch):
-    users = spark.createDataFrame([(b, b, str(b), "n", "1", "186") for b in range(3)],
-                                  "record_id long, batch_id long, user_id string, name string, sex_id string, tel string")
-    codes = spark.createDataFrame([(b, "1", "male") for b in range(3)], "batch_id long, sex_id string, sex string")
-    users.coalesce(1).write.parquet(f"{scratch}/zero_users")
-    codes.coalesce(1).write.parquet(f"{scratch}/zero_codes")
-    got = sj.stream_join(spark, f"{scratch}/zero_users", f"{scratch}/zero_codes", f"{scratch}/zero")
-    assert sorted(r.batch_id for r in got.collect()) == [0, 1, 2]
-
-
-def test_stream_join_releases_finished_batches(spark, sf001, scratch):
-    users = spark.read.parquet(f"{sf001}/user_records.parquet")
-    codes = spark.read.parquet(f"{sf001}/code_records.parquet")
-    ufeed = stage_feed(spark, users, "batch_id", 4, f"{scratch}/feed_users")
-    cfeed = stage_feed(spark, codes, "batch_id", 3, f"{scratch}/feed_codes")
-    q = sj.start_stream_join(
-        spark.readStream.schema(users.schema).option("maxFilesPerTrigger", 1).parquet(ufeed),
-        spark.readStream.schema(codes.schema).option("maxFilesPerTrigger", 1).parquet(cfeed),
-        f"{scratch}/state")
-    q.awaitTermination()
-    removed = sum(op["numRowsRemoved"] for p in q.recentProgress for op in p["stateOperators"])
-    assert removed > 0
-    got = spark.read.parquet(f"{scratch}/state/rows").drop("epoch")
-    assert norm_rows(got.collect()) == norm_rows(user_code_join(users, codes).collect())
-
-
-def test_replay_streams_match_batch(spark, small, scratch):
-    deliveries = _table(spark, small, "batch_deliveries")
-    feed = stage_feed(spark, deliveries, "delivered_at", 4, f"{scratch}/feed_deliveries")
-    tx = _restart(sr.stream_merge_transactional, spark, feed, f"{scratch}/tx")
-    assert norm_rows(tx.collect()) == norm_rows(replay.merge_transactional(deliveries).collect())
-    op = sr.stream_merge_opaque(spark, feed, f"{scratch}/op")
-    assert norm_rows(op.collect()) == norm_rows(replay.merge_opaque(deliveries).collect())
-
-
-def test_stream_requests_and_batch_writer(spark, small, scratch):
-    lines, requests = _table(spark, small, "sentence_lines"), _table(spark, small, "lookup_requests")
-    feed = stage_feed(spark, requests, "asked_at", 2, f"{scratch}/feed_requests")
-    got = sq.stream_request_lookup(spark, lines, feed, f"{scratch}/requests")
-    want = lookup_responses(requests, counts.word_counts(lines))
-    assert norm_rows(got.collect()) == norm_rows(want.collect())
-    lfeed = _feed(spark, small, "sentence_lines", "ordinal", scratch, parts=2)
-    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(lfeed)
-    q = sb.each_batch(stream, sb.epoch_folder_writer(f"{scratch}/written"), f"{scratch}/writer_ckpt")
-    q.awaitTermination()
-    written = spark.read.parquet(f"{scratch}/written")
-    assert sorted(r.epoch for r in written.select("epoch").distinct().collect()) == [0, 1]
-    assert written.count() == lines.count()
 
+def test_word_count_report_survives_a_failure(spark, small, scratch):
+    want = counts.word_counts(read_table(spark, small, "sentence_lines"))
+    _same(jobs.run_reliable_word_count(spark, small, scratch), want)
+    _same(read_report(spark, f"{scratch}/job/report"), want)
 
-def test_totals_and_report_are_current_after_every_micro_batch(spark, small, scratch):
-    lines = _table(spark, small, "sentence_lines")
-    feed = _feed(spark, small, "sentence_lines", "ordinal", scratch, parts=3)
-    seen = []
 
-    def after(epoch):
-        seen.append(sc.totals_table(f"{scratch}/live").view(spark).groupBy().sum("count").first()[0])
+def test_running_count_continues_after_a_failure(spark, small, scratch):
+    def job(feed, **hooks):
+        return stream_counts.stream_running_count(spark, feed, f"{scratch}/job", **hooks)
 
-    sc.stream_keyed_count(spark, feed, f"{scratch}/live", on_epoch=after)
-    files = sorted((f for f in os.listdir(feed) if f.endswith(".parquet")),
-                   key=lambda f: os.path.getmtime(os.path.join(feed, f)))
-    per_file = [counts.split_words(spark.read.parquet(f"{feed}/{f}"), keep=[]).count() for f in files]
-    assert seen == [sum(per_file[:i + 1]) for i in range(len(per_file))]
-    assert seen[-1] == counts.split_words(lines, keep=[]).count()
+    got = replay_tables(spark, small, {"sentence_lines": "ordinal"}, scratch, job, rehearse_failure=True)
+    _same(got, counts.running_count(read_table(spark, small, "sentence_lines")).select("word", "count"))
 
-    ufeed = _feed(spark, small, "count_updates", "emitted_at", scratch, parts=3)
+
+def test_fixed_batches_and_their_counts(spark, small, scratch):
+    lines = read_table(spark, small, "sentence_lines")
+    got = jobs.run_stream_fixed_batches(spark, small).select("line_id", "ordinal", "batch_id")
+    _same(got, fixed_batches(lines.select("line_id", "ordinal")).select("line_id", "ordinal", "batch_id"))
+    stored = jobs.run_resumable_batch_word_count(spark, small, scratch)
+    _same(stored.select("batch_id", "word", "count"), batch_counts_of(lines))
+    assert_matches_sql(read_audit(spark, f"{scratch}/job/audit"), BATCH_AUDIT_SQL, small)
+
+
+def test_report_shows_greatest_counts_after_every_append(spark, small, scratch):
     checked = []
 
-    def report_matches(epoch):
-        table = sc.KeyedChangelog(f"{scratch}/rep/maxima", ["word"], ["count"], sc.TOTALS_DDL)
-        view = norm_rows(table.view(spark).collect())
-        reported = norm_rows((None if r.word == "null" else r.word, r["count"])
-                             for r in read_report(spark, f"{scratch}/rep/report").collect())
-        checked.append(view == reported)
+    def job(feed, **hooks):
+        maxima = stream_counts.update_stream_report(spark, feed, f"{scratch}/job", **hooks)
+        reported = [(None if r.word == "null" else r.word, r["count"])
+                    for r in read_report(spark, f"{scratch}/job/report").collect()]
+        checked.append(norm_rows(reported) == norm_rows(maxima.collect()))
+        return maxima
+
+    got = replay_tables(spark, small, {"count_updates": "emitted_at"}, scratch, job)
+    _same(got, counts.keyed_max(read_table(spark, small, "count_updates")))
+    assert checked == [True] * 4
 
-    sc.update_stream_report(spark, ufeed, f"{scratch}/rep", on_epoch=report_matches)
-    assert checked and all(checked)
+
+def test_redelivered_messages_count_once(spark, small, scratch):
+    messages = read_table(spark, small, "topic_messages")
+    _same(jobs.run_stream_topic_word_count(spark, small), topic_word_counts(messages))
+    for _ in range(2):  # every message delivered twice, the second time in a later micro-batch
+        messages.unionByName(messages.limit(100)).write.mode("append").parquet(f"{scratch}/feed")
+        totals = stream_counts.stream_topic_word_count(spark, f"{scratch}/feed", f"{scratch}/job")
+        _same(totals, topic_word_counts(messages))
+
+
+def test_archive_keeps_every_delivery(spark, small, scratch):
+    archived = jobs.run_topic_stream_archive(spark, small, scratch)
+    want = collections.Counter(
+        (m.partition, m.offset, "null" if m.value is None else bytes(m.value).decode("utf-8", "replace"))
+        for m in read_table(spark, small, "topic_messages").collect() if m.topic == "wordfeed")
+    assert collections.Counter((r.partition, r.offset, r.text) for r in archived.collect()) == want
+    assert read_records(spark, f"{scratch}/job/text").count() == sum(want.values())
+
+
+def test_joins_match_batch_joins(spark, small, scratch):
+    users, codes = read_table(spark, small, "user_records"), read_table(spark, small, "code_records")
+    _same(jobs.run_stream_batch_join(spark, small), user_code_join(users, codes))
+    exported = jobs.run_stream_filter_join_export(spark, small, scratch)
+    _same(exported, filter_join_export(users, codes))
+    lines = read_records(spark, f"{scratch}/job/lines").collect()
+    assert sorted(r.value for r in lines) == sorted(r.line for r in exported.collect())
+
+
+USERS = "record_id long, batch_id long, user_id string, name string, sex_id string, tel string"
+
+
+def _deliver(spark, folder, users, codes):
+    """Made-up user rows (record_id, batch_id) and codes (batch_id) appended to both feeds."""
+    spark.createDataFrame([(r, b, str(r), "n", "1", "186") for r, b in users], USERS).write.mode("append").parquet(
+        f"{folder}/users")
+    spark.createDataFrame([(b, "1", "male") for b in codes], "batch_id long, sex_id string, sex string").write.mode(
+        "append").parquet(f"{folder}/codes")
+
+
+def test_finished_batches_are_released_and_batch_zero_is_kept(spark, scratch):
+    _deliver(spark, scratch, [(b, b) for b in range(5)], range(5))
+    query = joins.start_stream_join(stream_table(spark, f"{scratch}/users", "user_records"),
+                                    stream_table(spark, f"{scratch}/codes", "code_records"), f"{scratch}/job")
+    run_available(query)
+    assert sum(op["numRowsRemoved"] for p in query.recentProgress for op in p["stateOperators"]) > 0
+    assert joins.dropped_rows(query) == 0
+    assert sorted(r.batch_id for r in spark.read.parquet(f"{scratch}/job/rows").collect()) == list(range(5))
+
+
+def test_late_rows_are_listed_or_fail_the_job(spark, scratch):
+    arrivals = [([(1, 1), (2, 2), (3, 3)], [1, 2, 3]), ([(4, 1), (5, 4), (6, 6)], [3, 4, 6]),
+                ([(7, 4), (8, 5), (9, 7)], [2, 7])]
+    for users, codes in arrivals:
+        _deliver(spark, scratch, users, codes)
+        late = joins.stream_join_late_rows(spark, f"{scratch}/users", f"{scratch}/codes", f"{scratch}/listed")
+    assert sorted(map(tuple, late.collect()), key=repr) == [
+        ("codes", 2, None, "1", 4), ("users", 1, 4, "1", 2), ("users", 4, 7, "1", 2), ("users", 5, 8, "1", 1)]
+    joined = spark.read.parquet(f"{scratch}/listed/rows").where("stream IS NULL")
+    assert sorted((r.batch_id, r.record_id) for r in joined.collect()) == [
+        (1, 1), (2, 2), (3, 3), (3, 3), (4, 5), (6, 6), (7, 9)]
+
+    _deliver(spark, f"{scratch}/again", *arrivals[0])
+    joins.stream_join(spark, f"{scratch}/again/users", f"{scratch}/again/codes", f"{scratch}/job")
+    _deliver(spark, f"{scratch}/again", *arrivals[1])
+    with pytest.raises(joins.LateRows, match="1 rows"):
+        joins.stream_join(spark, f"{scratch}/again/users", f"{scratch}/again/codes", f"{scratch}/job")
+
+
+def test_merges_match_batch_merges(spark, small):
+    deliveries = read_table(spark, small, "batch_deliveries")
+    _same(jobs.run_stream_merge_transactional(spark, small), replay.merge_transactional(deliveries))
+    _same(jobs.run_stream_merge_opaque(spark, small), replay.merge_opaque(deliveries))
+
+
+def test_replays_in_any_order_and_micro_batch(spark, scratch):
+    deliveries = [  # batch, attempt, word, n; made up, and sent attempt 1 first
+        [(1, 1, "a", 5), (1, 1, "c", 1), (2, 0, "a", 1)], [(1, 0, "a", 3), (1, 0, "b", 1), (2, 0, "a", 1)],
+        [(2, 2, "b", 4), (1, 0, "a", 1)]]
+    want = {keep_first_delivery: {"a": 3 + 1 + 2, "b": 1 + 4, "c": 1}, keep_last_delivery: {"a": 5, "b": 4, "c": 1}}
+    for part in deliveries:
+        rows = spark.createDataFrame(part, "batch_id long, attempt int, word string, n long")
+        rows.selectExpr("*", "timestamp_ntz'2026-03-01' AS delivered_at").write.mode("append").parquet(f"{scratch}/feed")
+        totals = {policy: stream_merge(spark, f"{scratch}/feed", f"{scratch}/{policy.__name__}", policy)
+                  for policy in want}
+    assert {policy: {r.word: r["count"] for r in rows.collect()} for policy, rows in totals.items()} == want
+
+
+def test_requests_and_caller_written_batches(spark, small):
+    lines = read_table(spark, small, "sentence_lines")
+    _same(jobs.run_stream_request_lookup(spark, small),
+          lookup_responses(read_table(spark, small, "lookup_requests"), counts.word_counts(lines)))
+    written = jobs.run_custom_batch_writer(spark, small)
+    assert sorted(r.epoch for r in written.select("epoch").distinct().collect()) == [0, 1, 2, 3]
+    assert written.count() == lines.count()
+
+
+def test_failures_that_were_not_rehearsed_are_raised(spark, small, scratch):
+    def job(feed, on_epoch=None):
+        raise StreamingQueryException("a fault of the job itself")
+
+    with pytest.raises(StreamingQueryException):
+        replay_tables(spark, small, {"sentence_lines": "ordinal"}, scratch, job, rehearse_failure=True)
+    stop = StopOnce()
+    with pytest.raises(RuntimeError):
+        stop(0)
+    assert stop(1) is None
