@@ -79,6 +79,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "resumable_batch_word_count": stream_jobs.run_resumable_batch_word_count,
     "stream_filter_join_export": stream_jobs.run_stream_filter_join_export,
     "stream_join_late_rows": stream_jobs.run_stream_join_late_rows,
+    "scan_answers": lookup_jobs.run_scan_answers,
+    "late_answer_corrections": lookup_jobs.run_late_answer_corrections,
+    "next_word_suggestions": counts.run_next_word_suggestions,
+    "user_history": current.run_user_history,
     "stale_count_updates": diagnostics.run_stale_count_updates,
     "topic_partition_lateness": diagnostics.run_topic_partition_lateness,
     "unmatched_batch_users": diagnostics.run_unmatched_batch_users,

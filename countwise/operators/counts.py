@@ -3,7 +3,7 @@ counts, frequent words and distinct estimates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwise.functions.sql import DUCKDB_BATCHES_OF_THREE, duck_tokens
@@ -127,6 +127,25 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("est_distinct"))
 
 
+# ---------------------------------------------------------------- next words
+
+def next_words(lines: DataFrame, most: int = 5, text_col: str = "sentence") -> DataFrame:
+    """(word, rank, next_word, count, share): the words that most often follow each word in a line.
+
+    Pairs are counted before they are ranked, and every task keeps its best ``most`` pairs of
+    a word, so a word with very many followers is no hot spot.
+    """
+    words = spread(lines.select(text_col)).select(tokens(text_col).alias("t")).where(F.size("t") > 1)
+    pairs = words.select(F.explode(F.arrays_zip(
+        F.slice("t", 1, F.size("t") - 1).alias("word"), F.slice("t", 2, F.size("t") - 1).alias("next_word"))).alias("p"))
+    counted = keyed_count(pairs.select("p.word", "p.next_word"), ["word", "next_word"])
+    totals = counted.groupBy("word").agg(F.sum("count").alias("pairs"))
+    order = Window.partitionBy("word").orderBy(F.desc("count"), "next_word")
+    best = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return best.join(totals, "word").select("word", "rank", "next_word", "count",
+                                            (F.col("count") / F.col("pairs")).alias("share"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_split_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,6 +198,11 @@ def run_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frequent_words(split_words(spread(lines.select("sentence")), keep=[]))
 
 
+def run_next_word_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word, the five words that most often follow it."""
+    return next_words(read_table(spark, tables_dir, "sentence_lines"))
+
+
 def run_approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct words over all sentence lines."""
     lines = read_table(spark, tables_dir, "sentence_lines")
@@ -237,3 +261,12 @@ FROM per_batch
 RUNNING_COUNTS_PER_WORD_SQL = f"""
 SELECT word, count FROM ({RUNNING_WORD_COUNT_SQL})
 """
+
+NEXT_WORDS_SQL = f"""
+WITH t AS (SELECT {duck_tokens('sentence')} AS t FROM sentence_lines),
+p AS (SELECT unnest(t[1:len(t) - 1]) AS word, unnest(t[2:len(t)]) AS next_word FROM t WHERE len(t) > 1),
+c AS (SELECT word, next_word, count(*)::BIGINT AS count FROM p GROUP BY word, next_word)
+SELECT word, (row_number() OVER (PARTITION BY word ORDER BY count DESC, next_word))::INTEGER AS rank, next_word, count,
+       count / sum(count) OVER (PARTITION BY word) AS share
+FROM c QUALIFY rank <= 5
+"""

@@ -3,10 +3,11 @@ last message per producer key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwise.operators.prefix import running_sum
+from countwise.sources.feeds import order_buckets
 from countwise.sources.tables import read_table
 
 #: Batches whose codes are carried forward by one task.
@@ -39,6 +40,30 @@ def current_users(users: DataFrame, codes: DataFrame,
             .select("user_id", "batch_id", "record_id", "name", "sex_id", "tel", "sex"))
 
 
+def user_history(users: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Every version of every user's data: (user_id, version, from_batch, to_batch, name, sex_id, tel, records).
+
+    A record that differs from the user's one before it (by batch_id, then record_id) opens
+    a version; ``to_batch`` is where the next one begins, null for the last. Records are
+    compared within ordered buckets and across their borders, so a user with very many
+    records is followed by many tasks. Records without a user id have no history.
+    """
+    data, place = F.struct("name", "sex_id", "tel"), F.struct("batch_id", "record_id")
+    rows = order_buckets(users.where(F.col("user_id").isNotNull()), "batch_id", buckets).withColumn("_data", data)
+    ends = rows.groupBy("user_id", "_bucket").agg(F.max_by("_data", place).alias("_end"))
+    earlier = Window.partitionBy("user_id").orderBy("_bucket")
+    ends = ends.select("user_id", "_bucket", F.lag("_end").over(earlier).alias("_end"))
+    within = Window.partitionBy("user_id", "_bucket").orderBy("batch_id", "record_id")
+    before = F.coalesce(F.lag("_data").over(within), F.col("_end"))
+    opened = rows.join(ends, ["user_id", "_bucket"]).withColumn("_opens", (~F.col("_data").eqNullSafe(before)).cast("int"))
+    numbered = running_sum(opened.drop("_end"), ["user_id"], ["batch_id", "record_id"], "_opens", "version", "_bucket")
+    versions = numbered.groupBy("user_id", F.col("version").cast("int").alias("version")).agg(
+        F.min("batch_id").alias("from_batch"), F.first("_data").alias("_data"), F.count(F.lit(1)).alias("records"))
+    following = versions.select("user_id", (F.col("version") - 1).alias("version"), F.col("from_batch").alias("to_batch"))
+    return versions.join(following, ["user_id", "version"], "left").select(
+        "user_id", "version", "from_batch", "to_batch", "_data.*", "records")
+
+
 def latest_by_key(messages: DataFrame) -> DataFrame:
     """The last message of every producer key in each topic partition, without deleted keys.
 
@@ -57,6 +82,11 @@ def run_current_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_users(read_table(spark, tables_dir, "user_records"), read_table(spark, tables_dir, "code_records"))
 
 
+def run_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of every user's data and the batches between which they held."""
+    return user_history(read_table(spark, tables_dir, "user_records"))
+
+
 def run_topic_latest_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log compacted to current values."""
     return latest_by_key(read_table(spark, tables_dir, "topic_messages"))
@@ -81,3 +111,14 @@ SELECT topic, partition, key, "offset", value, timestamp FROM (
     QUALIFY row_number() OVER (PARTITION BY topic, partition, key ORDER BY "offset" DESC) = 1)
 WHERE value IS NOT NULL
 """
+
+USER_HISTORY_SQL = """
+WITH r AS (SELECT *, struct_pack(name, sex_id, tel) AS data FROM user_records),
+o AS (SELECT *, lag(data) OVER w IS DISTINCT FROM data OR row_number() OVER w = 1 AS opens FROM r
+      WINDOW w AS (PARTITION BY user_id ORDER BY batch_id, record_id)),
+v AS (SELECT *, (sum(opens::INTEGER) OVER (PARTITION BY user_id ORDER BY batch_id, record_id))::INTEGER AS version FROM o)
+SELECT user_id, version, min(batch_id) AS from_batch,
+       lead(min(batch_id)) OVER (PARTITION BY user_id ORDER BY version) AS to_batch,
+       first(name) AS name, first(sex_id) AS sex_id, first(tel) AS tel, count(*)::BIGINT AS records
+FROM v GROUP BY user_id, version
+"""

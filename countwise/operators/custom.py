@@ -7,6 +7,9 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
@@ -68,48 +71,46 @@ class Fold:
     finish: Callable[[tuple, Any], Iterable[tuple]]
 
 
+def _keyed(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """(key, rows) of sorted batches; a group that spans batches comes in several pieces."""
+    for batch in batches:
+        for key, rows in batch.groupby(keys, dropna=False, sort=False):
+            yield tuple(None if pd.isna(value) else value for value in key), rows
+
+
+def _frames(rows: Iterator[tuple], columns: list[str], size: int = 1000) -> Iterator[pd.DataFrame]:
+    """``rows`` as frames of at most ``size`` rows."""
+    while chunk := list(islice(rows, size)):
+        yield pd.DataFrame(chunk, columns=columns)
+
+
 def fold_groups(df: DataFrame, keys: list[str], fold: Fold, out_schema: str) -> DataFrame:
     """Fold the rows of every ``keys`` group with ``fold``.
 
     Phase one folds each partition's rows into one partial state per group it
     holds; the states are then hash-partitioned by key, and phase two merges
     each group's partial states (one per input partition at most) and
-    finishes, one Python pass per partition rather than one call per group.
-    Only states are shuffled.
+    finishes. Only states are shuffled. Both phases read their partition sorted by
+    key, so a task holds the state of one group at a time.
     """
     key_fields = [df.schema[k] for k in keys]
     out_names = [f.name for f in StructType.fromDDL(out_schema).fields]
     partial_schema = StructType(key_fields).add("_state", "binary")
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict[tuple, Any] = {}
-        for pdf in batches:
-            for key, rows in pdf.groupby(keys, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                key = tuple(None if pd.isna(v) else v for v in key)
-                state = states.get(key)
-                if state is None:
-                    state = fold.init(key)
-                states[key] = fold.step(state, rows)
-        if states:
-            out = pd.DataFrame([(*k, pickle.dumps(s)) for k, s in states.items()],
-                               columns=[*keys, "_state"])
-            yield out
+        states = ((*key, pickle.dumps(reduce(fold.step, (rows for _, rows in pieces), fold.init(key))))
+                  for key, pieces in groupby(_keyed(batches, keys), itemgetter(0)))
+        yield from _frames(states, [*keys, "_state"])
 
     def merge_finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict[tuple, Any] = {}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                key = tuple(None if pd.isna(v) else v for v in row[:-1])
-                part = pickle.loads(row[-1])
-                state = states.get(key)
-                states[key] = part if state is None else fold.merge(state, part)
-        out = [t for key, state in states.items() for t in fold.finish(key, state)]
-        yield pd.DataFrame(out, columns=out_names)
+        finished = (row for key, pieces in groupby(_keyed(batches, keys), itemgetter(0))
+                    for row in fold.finish(key, reduce(fold.merge, (
+                        pickle.loads(state) for _, rows in pieces for state in rows["_state"]))))
+        yield from _frames(finished, out_names)
 
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return (spread(df).mapInPandas(partials, partial_schema)
-            .repartition(int(parts), *keys)
+    return (spread(df).sortWithinPartitions(*keys).mapInPandas(partials, partial_schema)
+            .repartition(int(parts), *keys).sortWithinPartitions(*keys)
             .mapInPandas(merge_finish, out_schema))
 
 

@@ -103,6 +103,19 @@ def state_scan(requests: DataFrame, totals: DataFrame, keep_args: bool = False)
     return out
 
 
+def scan_answers(requests: DataFrame, totals: DataFrame, version: int) -> DataFrame:
+    """(request_id, args, version, words, tokens) per 'scan' request: which stored version of
+    the totals answers it, and how much that holds.
+
+    ``totals`` is that version. Its words are not repeated for each request, so the result
+    grows with the requests alone.
+    """
+    size = totals.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("count"), F.lit(0)).alias("tokens")).first()
+    return requests.where(F.col("function") == "scan").select(
+        "request_id", "args", F.lit(version).cast("bigint").alias("version"),
+        F.lit(size.words).cast("bigint").alias("words"), F.lit(size.tokens).cast("bigint").alias("tokens"))
+
+
 def dump_rows(requests: DataFrame, totals: DataFrame) -> DataFrame:
     """Scan results with the copy fields ``wrd``/``sum`` and a printed tap line."""
     scanned = state_scan(requests, totals, keep_args=True)
@@ -142,3 +155,21 @@ def lookup_at_time(requests: DataFrame, lines: DataFrame,
     return (summed.where(F.col("kind") == 1)
             .select("request_id", "index", "word",
                     F.when(F.col("_upto") > 0, F.col("_upto")).cast("bigint").alias("count")))
+
+
+def received_lines(lines: DataFrame, buckets: int | None = None) -> DataFrame:
+    """``lines`` (ordinal, emitted_at, sentence) with ``received_at``: a line that comes late is
+    received with the newest line before it in feed order."""
+    tagged = order_buckets(lines.select("ordinal", "emitted_at", "sentence"), "ordinal", buckets)
+    return running_sum(tagged, [], ["ordinal"], "emitted_at", "received_at", "_bucket", agg="max").drop("_bucket")
+
+
+def late_answer_corrections(requests: DataFrame, lines: DataFrame, buckets: int | None = None) -> DataFrame:
+    """(request_id, index, word, answered, corrected) per request token whose count was too low
+    when it was asked, because lines emitted by then had not been received yet."""
+    received = received_lines(lines, buckets).select(F.col("received_at").alias("emitted_at"), "sentence")
+    count = F.coalesce("count", F.lit(0))
+    answered = lookup_at_time(requests, received, buckets).select("request_id", "index", count.alias("answered"))
+    corrected = lookup_at_time(requests, lines, buckets).select("request_id", "index", "word", count.alias("corrected"))
+    return (corrected.join(answered, ["request_id", "index"]).where(F.col("answered") != F.col("corrected"))
+            .select("request_id", "index", "word", "answered", "corrected"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countwise.functions.sql import duck_tokens
 from countwise.operators import lookup
@@ -10,6 +11,7 @@ from countwise.operators.counts import WORD_COUNTS_SQL, word_counts
 from countwise.session import job_dir
 from countwise.sinks.text import write_records
 from countwise.sources.tables import read_table
+from countwise.streaming.epochs import read_or_empty
 
 
 def store_totals(lines: DataFrame, path: str) -> DataFrame:
@@ -70,6 +72,30 @@ def run_lookup_at_request_time(spark: SparkSession, tables_dir: str) -> DataFram
     return lookup.lookup_at_time(requests, lines)
 
 
+def store_totals_version(lines: DataFrame, path: str) -> int:
+    """Add the word totals to the table at ``path`` (version, word, count) as its next version."""
+    spark = lines.sparkSession
+    newest = read_or_empty(spark, path, "version BIGINT").agg(F.max("version")).first()[0]
+    version = int(newest or 0) + 1
+    word_counts(lines).withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
+    return version
+
+
+def run_scan_answers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every 'scan' request with the version of the totals stored in ``<out_dir>/totals``."""
+    out = out_dir or job_dir(spark, "scan_answers")
+    lines, requests = _inputs(spark, tables_dir)
+    version = store_totals_version(lines, f"{out}/totals")
+    stored = spark.read.parquet(f"{out}/totals").where(F.col("version") == version)
+    return lookup.scan_answers(requests, stored, version)
+
+
+def run_late_answer_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested words whose count at request time missed lines that came late."""
+    lines, requests = _inputs(spark, tables_dir)
+    return lookup.late_answer_corrections(requests, lines)
+
+
 # ------------------------------------------ DuckDB statements of the same results, for tests
 
 _REQUEST_TOKENS = f"""
@@ -122,3 +148,20 @@ SELECT k.request_id, k.index, k.word, nullif(count(d.word), 0)::BIGINT AS count
 FROM ({_REQUEST_TOKENS}) k LEFT JOIN d ON d.word = k.word AND d.emitted_at <= k.asked_at
 GROUP BY k.request_id, k.index, k.word
 """
+
+SCAN_ANSWERS_SQL = f"""
+SELECT r.request_id, r.args, 1::BIGINT AS version, t.words, t.tokens
+FROM lookup_requests r,
+     (SELECT count(*)::BIGINT AS words, coalesce(sum(count), 0)::BIGINT AS tokens FROM ({WORD_COUNTS_SQL})) t
+WHERE r.function = 'scan'
+"""
+
+LATE_ANSWER_CORRECTIONS_SQL = f"""
+WITH l AS (SELECT emitted_at, max(emitted_at) OVER (ORDER BY ordinal) AS received_at,
+                  {duck_tokens('sentence')} AS words FROM sentence_lines),
+d AS (SELECT emitted_at, received_at, unnest(words) AS word FROM l)
+SELECT k.request_id, k.index, k.word, count(*) FILTER (d.received_at <= k.asked_at)::BIGINT AS answered,
+       count(*)::BIGINT AS corrected
+FROM ({_REQUEST_TOKENS}) k JOIN d ON d.word = k.word AND d.emitted_at <= k.asked_at
+GROUP BY k.request_id, k.index, k.word HAVING answered != corrected
+"""
