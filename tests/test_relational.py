@@ -2,47 +2,45 @@ from countwise.operators import relational as rel
 from countwise.sinks.text import read_records
 from helpers import assert_matches_sql, duck_rows
 
-USERS = [  # people and numbers made up for the test
-    (1, 1, "701", "Ada Quill", "1", "186-5550"),
-    (2, 1, "702", "Bo Fenn", "2", "133-5551"),
-    (3, 1, "703", "Cleo Marsh", "2", "186-5552"),
-    (4, 2, "704", "Dov Hale", "1", "177-5553"),
-    (5, 2, "705", None, " 1", " 186-5554"),
-    (6, 1, "706", "Eli Stone", None, "186-5555"),
+# People and numbers made up for the test. Batch 7 sends the code "b" twice, batch 8 sends no codes.
+CODES = [(7, "b", "left"), (7, "b", "right"), (7, "a", None), (9, "a", "up")]
+USERS = [
+    (31, 9, "x1", "Quill", "a", "18600"),
+    (32, 7, "x2", "Fenn", "b", "186"),
+    (33, 8, "x3", "Marsh", "a", "1861"),
+    (34, 7, "x4", "Hale", "b", "0186"),
+    (35, 7, "x4", "Hale", "a", None),
+    (36, 9, "x5", None, None, "1860"),
 ]
-CODES = [(1, "1", "male"), (1, "2", "female")]
 
 
 def _frames(spark):
     users = spark.createDataFrame(USERS, "record_id long, batch_id long, user_id string, name string, "
                                          "sex_id string, tel string")
-    codes = spark.createDataFrame(CODES, "batch_id long, sex_id string, sex string")
-    return users, codes
+    return users, spark.createDataFrame(CODES, "batch_id long, sex_id string, sex string")
 
 
-def test_filter_join_export_fixture(spark):
-    users, codes = _frames(spark)
-    lines = sorted(r.line for r in rel.filter_join_export(users, codes).collect())
-    assert lines == ["{sexId =1, userId=701, name=Ada Quill, tel=186-5550, sex=male}",
-                     "{sexId =2, userId=703, name=Cleo Marsh, tel=186-5552, sex=female}"]
-    assert {r.money for r in rel.filter_join_export(users, codes).collect()} == {"1000"}
+def test_join_repeats_users_for_repeated_codes_and_stays_within_batches(spark):
+    joined = rel.user_code_join(*_frames(spark))
+    assert joined.columns == rel.JOINED_COLUMNS
+    assert sorted(((r.record_id, r.sex) for r in joined.collect()), key=repr) == [
+        (31, "up"), (32, "left"), (32, "right"), (34, "left"), (34, "right"), (35, None)]
 
 
-def test_join_stays_within_batch(spark):
-    users, codes = _frames(spark)
-    joined = rel.user_code_join(users, codes)
-    assert sorted(r.record_id for r in joined.collect()) == [1, 2, 3]
-    assert joined.columns == rel.JOINED_COLUMNS
+def test_export_keeps_numbers_that_start_with_the_prefix(spark):
+    exported = rel.filter_join_export(*_frames(spark)).collect()
+    assert {r.record_id for r in exported} == {31, 32} and {r.money for r in exported} == {"1000"}
+    assert sorted(r.line for r in exported if r.record_id == 32) == [
+        f"{{sexId =b, userId=x2, name=Fenn, tel=186, sex={side}}}" for side in ("left", "right")]
 
 
-def test_filters_and_projection(spark):
+def test_filters_and_added_columns(spark):
     users, _ = _frames(spark)
-    assert sorted(r.record_id for r in rel.prefix_filter(users, "tel", "186").collect()) == [1, 3, 6]
-    complete = rel.not_null_filter(users, ["name", "sex_id"]).collect()
-    assert sorted(r.record_id for r in complete) == [1, 2, 3, 4]
-    appended = rel.append_columns(users, {"money": "1000"})
-    assert appended.columns[-1] == "money" and dict(appended.dtypes)["money"] == "string"
-    assert rel.project(users, ["tel", "tel"]).count() == len(USERS)
+    assert {r.record_id for r in rel.prefix_filter(users, "tel", "0").collect()} == {34}
+    assert {r.record_id for r in rel.not_null_filter(users, ["tel", "name"]).collect()} == {31, 32, 33, 34}
+    wider = rel.append_columns(users, {"money": "1000"})
+    assert wider.columns == [*users.columns, "money"] and {r.money for r in wider.collect()} == {"1000"}
+    assert rel.project(users, ["tel", "tel"]).columns == ["tel", "tel"]
 
 
 def test_user_jobs_match_sql(spark, sf001):
