@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from countwise.llm.hot_keys import join_groups
 from countwise.llm.key_filter import flag_members, key_filter
-from countwise.llm.tables import read_corpus
+from countwise.llm.tables import read_corpus, settled
 
 #: Reference SQL for exact_duplicates over documents with unique ids.
 EXACT_DUPLICATES_SQL = """
@@ -44,12 +45,12 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     # Numbering within (text, id) lets one of several identical rows stay.
-    again = rows.where("maybe_repeated").select(
+    again = settled(rows.where("maybe_repeated").select(
         "doc_id", "text_sha256",
-        F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("doc_id")).alias("nth"))
-    groups = again.groupBy(F.col("text_sha256").alias("group_sha256")).agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    grouped = again.join(groups, F.col("text_sha256") == F.col("group_sha256")).select(
+        F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("doc_id")).alias("nth")))
+    groups = settled(again.groupBy(F.col("text_sha256").alias("group_sha256")).agg(
+        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+    grouped = join_groups(again, "text_sha256", groups, "group_sha256", "group_size").select(
         "doc_id", "keep_id", "group_size",
         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("nth") == 1)).alias("kept"), "text_sha256")
     return alone.unionByName(grouped)

@@ -7,9 +7,11 @@ languages are told apart by the features that differ between them.
 The classifier is fitted on at most SAMPLE labelled documents, taken in the order of their
 hashed ids. Every document is then read whole and classified where it lies.
 
-Edge cases: a null text, or one without letters, is ``und`` with score 0; a language
+Edge cases: a null text, or one without a letter of any script, is ``und`` with score 0
+(digits, fractions and emoji are no letters); very long texts are read whole; a language
 missing from FAMILIES is a family of its own; without labelled rows every text is ``und``;
-repeated rows are classified row by row; an empty table gives an empty result.
+repeated rows are classified row by row; an empty table gives an empty result; other
+columns play no part.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm.passage_search import LETTERS
+from countwise.llm.passage_search import ALPHABET
 from countwise.llm.tables import read_corpus
 
 #: Labelled documents that the classifier is fitted on, at most.
@@ -45,8 +47,9 @@ FAMILY_OF = {language: family for family, languages in FAMILIES.items() for lang
 def letter_features(text: str) -> np.ndarray | None:
     """Hashed counts of letter pairs and triples, as square roots of length 1; None without letters."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    codes = np.where(codes < 1 << 16, LETTERS[codes & 0xFFFF], 32)
-    codes[(codes >= 48) & (codes <= 57)] = 32
+    far = codes >= 1 << 16  # beyond the table: rare characters, old scripts, emoji
+    rare = [code for code in np.unique(codes[far]) if chr(code).isalpha()]
+    codes = np.where(far, np.where(np.isin(codes, rare), codes, 32), ALPHABET[codes & 0xFFFF]).astype(np.uint32)
     if (codes == 32).all():
         return None
     codes = np.concatenate([[32], codes, [32]]).astype(np.uint32)

@@ -31,6 +31,8 @@ def _lowered(kept: Callable[[str], bool]) -> np.ndarray:
 
 
 LETTERS = _lowered(str.isalnum)
+#: Keeps letters only.
+ALPHABET = _lowered(str.isalpha)
 #: Keeps punctuation, so that words are those of ``str.split``.
 VISIBLE = _lowered(lambda char: not char.isspace())
 
