@@ -25,6 +25,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+#: Text that one task may turn into rows which each repeat their whole line.
+REPEATED_TEXT = 3 << 18
+
+
+def spread_text(df: DataFrame) -> DataFrame:
+    """Deal out the rows so that a task holds about REPEATED_TEXT bytes of text, if it has more.
+
+    Rows that repeat a line for each of its tokens take hundreds of times its size. Parquet stores a
+    repeated value once, as long as the different values in a file take less than 1 MB.
+    """
+    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) for f in df.schema
+             if f.dataType.typeName() in ("string", "binary")]
+    size = df.agg(F.sum(sum(texts, F.lit(0).cast("bigint")))).first()[0] or 0
+    parts = size // REPEATED_TEXT + 1
+    return df.repartition(parts) if parts > 1 else df
+
+
 # ---------------------------------------------------------------- tokens
 
 def split_words(df: DataFrame, text_col: str = "sentence", keep: list[str] | None = None,

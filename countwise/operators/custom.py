@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from countwise.functions.sql import duck_tokens
-from countwise.operators.counts import spread
+from countwise.operators.counts import spread, spread_text
 from countwise.sources.tables import read_table
 
 
@@ -48,6 +48,7 @@ def flat_map(df: DataFrame, produce: Column | Callable[[dict], Iterable[tuple]],
     ``out_schema``. Only the produced tuples come back from Python, so the
     input values are unchanged.
     """
+    df = spread_text(df)
     if isinstance(produce, Column):
         return df.select("*", F.inline(produce))
     extra = StructType.fromDDL(out_schema) if isinstance(out_schema, str) else out_schema

@@ -1,7 +1,10 @@
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from countwise.functions.text import decode_utf8, tap_line, tokens
 from countwise.operators.counts import split_words, split_words_indexed, token_rows
+from countwise.operators.custom import flat_map
 
 EDGE_CASES = [
     ("", [""]),
@@ -74,3 +77,16 @@ def test_tokenizer_on_every_short_string(spark):
     got = {r.i: r.t for r in df.select("i", tokens("s").alias("t")).collect()}
     bad = [(texts[i], got[i]) for i in range(len(texts)) if got[i] != _java_split_on_space(texts[i])]
     assert len(texts) == 3906 and not bad, bad[:5]
+
+
+def test_rows_that_repeat_their_line_are_stored_compactly(spark, scratch):
+    # 20,000 different lines of 80 tokens in one partition: 3.2 MB of text, 250 MB of rows
+    lines = spark.range(0, 20_000, 1, 1).select(F.expr(
+        "rtrim(regexp_replace(substring(concat(sha2(string(id), 256), sha2(string(-id), 256)), 1, 80), '(.)', '$1 '))")
+        .alias("sentence"))
+    rows = {"mapped": flat_map(lines, F.expr(
+        "transform(split(sentence, ' '), word -> struct(word))"))}
+    for name, df in rows.items():
+        df.write.parquet(f"{scratch}/{name}")
+        assert spark.read.parquet(f"{scratch}/{name}").count() == 1_600_000
+        assert sum(f.stat().st_size for f in Path(scratch, name).glob("*.parquet")) < 2 * 3_200_000
