@@ -61,7 +61,7 @@ def split_words_indexed(df: DataFrame, text_col: str = "sentence",
 
 def token_rows(df: DataFrame, text_col: str = "sentence") -> DataFrame:
     """Every input column followed by one token; rows with no token vanish."""
-    return df.select("*", F.explode(tokens(text_col)).alias("word"))
+    return spread_text(df).select("*", F.explode(tokens(text_col)).alias("word"))
 
 
 # ---------------------------------------------------------------- counts

@@ -84,7 +84,7 @@ def test_rows_that_repeat_their_line_are_stored_compactly(spark, scratch):
     lines = spark.range(0, 20_000, 1, 1).select(F.expr(
         "rtrim(regexp_replace(substring(concat(sha2(string(id), 256), sha2(string(-id), 256)), 1, 80), '(.)', '$1 '))")
         .alias("sentence"))
-    rows = {"mapped": flat_map(lines, F.expr(
+    rows = {"tokens": token_rows(lines), "mapped": flat_map(lines, F.expr(
         "transform(split(sentence, ' '), word -> struct(word))"))}
     for name, df in rows.items():
         df.write.parquet(f"{scratch}/{name}")
