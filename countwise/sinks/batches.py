@@ -19,16 +19,21 @@ def _grouped(df: DataFrame, batch_col: str, group_size: int) -> DataFrame:
     return df.withColumn("batch_group", F.expr(f"{batch_col} div {int(group_size)}"))
 
 
-def _write(df: DataFrame, path: str, batch_col: str, group_size: int, replaced: str) -> None:
+def _by_range(df: DataFrame, batch_col: str, tiebreak: list[str]) -> DataFrame:
+    """Runs of consecutive batches for each task. ``tiebreak`` splits a batch that holds
+    a large share of the rows over several tasks."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # the other columns break ties in the range keys, so a batch holding a
-    # large share of the rows is split over several write tasks
-    tiebreak = [c for c in df.columns if c != batch_col]
-    laid_out = (_grouped(df, batch_col, group_size)
-                .repartitionByRange(parts, batch_col, *tiebreak)
-                .sortWithinPartitions(batch_col))
-    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", replaced)
-     .partitionBy("batch_group").parquet(path))
+    return df.repartitionByRange(parts, batch_col, *tiebreak)
+
+
+def _store(laid_out: DataFrame, path: str, batch_col: str, group_size: int, replaced: str) -> None:
+    (_grouped(laid_out, batch_col, group_size).sortWithinPartitions(batch_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("batch_group").parquet(path))
+
+
+def _write(df: DataFrame, path: str, batch_col: str, group_size: int, replaced: str) -> None:
+    laid_out = _by_range(df, batch_col, [c for c in df.columns if c != batch_col])
+    _store(laid_out, path, batch_col, group_size, replaced)
 
 
 def write_batch_table(df: DataFrame, path: str, batch_col: str = "batch_id",
@@ -66,6 +71,21 @@ def replace_batches(spark: SparkSession, new_rows: DataFrame, path: str, staging
     _write(spark.read.parquet(staging).drop("batch_group"), path, batch_col, group_size, "dynamic")
 
 
+def add_batch_parts(parts: DataFrame, path: str, after: int | None, key: str = "word", value: str = "count",
+                    batch_col: str = "batch_id", group_size: int = GROUP_SIZE) -> None:
+    """Sum ``value`` per batch and key of ``parts`` and store it at ``path``, where all batches up to ``after`` are stored.
+
+    Parts of later batches are new, and batch ``after`` may have got more of them. Only the
+    folders from its own on are written again. Rows are summed where they are laid out to be
+    written, so they are shuffled once.
+    """
+    if after is not None:
+        parts = parts.where(F.col(batch_col) >= after // group_size * group_size)
+    summed = _by_range(parts.select(batch_col, key, value), batch_col, [key]).groupBy(batch_col, key).agg(
+        F.sum(value).cast("bigint").alias(value))
+    _store(summed, path, batch_col, group_size, "static" if after is None else "dynamic")
+
+
 AUDIT_COLUMNS = ["batch_id", "n_rows", "is_update"]
 
 

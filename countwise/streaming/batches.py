@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countwise.operators.counts import batch_word_counts
-from countwise.sinks.batches import read_batches, write_audit, write_batch_table
+from countwise.sinks.batches import add_batch_parts, read_batches, write_audit
 from countwise.sources.feeds import fixed_batches
 from countwise.sources.tables import stream_table
-from countwise.streaming.epochs import EpochHook, EpochLog, run_available, start_foreach
+from countwise.streaming.epochs import EpochHook, EpochLog, read_or_empty, run_available, start_foreach
 
 NUMBERED_DDL = "line_id BIGINT, ordinal BIGINT, batch_id BIGINT"
 PARTS_DDL = "batch_id BIGINT, word STRING, count BIGINT"
@@ -85,10 +85,14 @@ def start_resumable_batch_word_count(lines: DataFrame, out_dir: str, size: int =
 
 def finish_batch_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
     """Sum the parts per (batch, word), persist them under their batch ids
-    in ``<out_dir>/counts`` and write the audit to ``<out_dir>/audit``."""
+    in ``<out_dir>/counts`` and write the audit to ``<out_dir>/audit``.
+
+    The audit is written last, so all batches in it are stored. A later call goes on from the
+    last of them, which may have been incomplete; without an audit it starts anew.
+    """
     parts = EpochLog(f"{out_dir}/parts", PARTS_DDL).read(spark)
-    summed = parts.groupBy("batch_id", "word").agg(F.sum("count").cast("bigint").alias("count"))
-    write_batch_table(summed, f"{out_dir}/counts")
+    last = read_or_empty(spark, f"{out_dir}/audit", "batch_id BIGINT").agg(F.max("batch_id")).first()[0]
+    add_batch_parts(parts, f"{out_dir}/counts", last)
     stored = read_batches(spark, f"{out_dir}/counts")
     write_audit(stored, f"{out_dir}/audit")
     return stored

@@ -2,9 +2,11 @@
 
 import collections
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from countwise.operators import counts, replay
 from countwise.operators.lookup import lookup_responses
@@ -17,7 +19,7 @@ from countwise.sinks.text import read_records, read_report
 from countwise.sources.feeds import fixed_batches
 from countwise.sources.tables import read_table, stream_table
 from countwise.streaming import counts as stream_counts
-from countwise.streaming import joins
+from countwise.streaming import batches, joins
 from countwise.streaming.epochs import run_available
 from countwise.streaming.feeds import StopOnce, ordered_ranges, replay_tables
 from countwise.streaming.replay import keep_first_delivery, keep_last_delivery, stream_merge
@@ -81,6 +83,19 @@ def test_fixed_batches_and_their_counts(spark, small, scratch):
     assert_matches_sql(read_audit(spark, f"{scratch}/job/audit"), BATCH_AUDIT_SQL, small)
 
 
+def test_stored_batches_are_not_written_again(spark, scratch):
+    lines = spark.range(4600).select(F.col("id").alias("line_id"), F.col("id").alias("ordinal"), F.current_timestamp()
+                                     .cast("timestamp_ntz").alias("emitted_at"), F.lit("a b a").alias("sentence"))
+    files = []
+    for rows in (lines.where("ordinal < 4000"), lines.where("ordinal >= 4000")):  # batch 1,334 gets lines of both
+        rows.write.mode("append").parquet(f"{scratch}/feed")
+        stored = batches.resumable_batch_word_count(spark, f"{scratch}/feed", f"{scratch}/job")
+        files.append({group: sorted(f.name for f in Path(scratch, "job/counts", f"batch_group={group}").iterdir())
+                      for group in (0, 1)})
+    _same(stored, batch_counts_of(lines))
+    assert files[0][0] == files[1][0] and files[0][1] != files[1][1]
+
+
 def test_report_shows_greatest_counts_after_every_append(spark, small, scratch):
     checked = []
 
