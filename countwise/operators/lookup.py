@@ -7,7 +7,7 @@ Requests are rows ``(request_id, function, args, asked_at)``; ``function`` is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.functions.text import tap_line, tokens
@@ -19,6 +19,11 @@ from countwise.sources.feeds import order_buckets
 # scans; ids are gathered this many at a time.
 SCAN_IDS_PER_PASS = 10_000
 
+# Text whose tokens one task sorts, and text of one time bucket.
+TASK_TEXT, BUCKET_TEXT = 4 << 20, 16 << 20
+# Asked words that are sent to every task, in bytes; more of them are not worth a filter.
+ASKED_BYTES = 4 << 20
+
 
 def request_tokens(requests: DataFrame, outer: bool = False) -> DataFrame:
     """(request_id, args, index, word) for every token of every 'words' request.
@@ -124,34 +129,42 @@ def dump_rows(requests: DataFrame, totals: DataFrame) -> DataFrame:
                           tap_line(["word", "count"]).alias("tap"))
 
 
+def _micros(time: str) -> Column:
+    return F.unix_micros(F.col(time).cast("timestamp")).alias("_tm")
+
+
+def _parts(lines: DataFrame, size: int) -> int:
+    """Parts of about ``size`` bytes of text, at least as many as there are shuffle partitions."""
+    text = lines.agg(F.sum(F.octet_length("sentence"))).first()[0] or 0
+    return max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), text // size + 1)
+
+
 def lookup_at_time(requests: DataFrame, lines: DataFrame,
                    buckets: int | None = None) -> DataFrame:
     """(request_id, index, word, count) per token of each 'words' request, count
     being the word's tokens in lines emitted at or before the request time
     (null if none).
 
-    Tokens of the asked words are pre-counted per (word, emitted_at), merged
-    with the request tokens into one time line per word, and a running sum in
-    (time, data-before-request) order gives each request its count. The time
-    line is split into time buckets so a frequent word is summed in parallel.
+    Tokens of the lines are merged with the request tokens into one time line per
+    word, and a running sum in (time, data-before-request) order gives each request
+    its count. The time line is split into time buckets so a frequent word is summed in
+    parallel. Tasks and buckets grow in number with the text, not in size.
     """
     toks = request_tokens(requests).join(
         requests.select("request_id", "asked_at"), "request_id")
-    asked = toks.select("word").distinct()
-    data = (spread(lines.select("emitted_at", "sentence"))
-            .select("emitted_at", F.explode(tokens("sentence")).alias("word"))
-            .join(asked, "word", "left_semi")
-            .groupBy("word", "emitted_at").agg(F.count(F.lit(1)).alias("w")))
-    events = (data.select("word", F.col("emitted_at").alias("t"), F.lit(0).alias("kind"), "w",
+    data = spread(lines.select("emitted_at", "sentence")).select(
+        "emitted_at", F.explode(tokens("sentence")).alias("word"))
+    asked = request_tokens(requests).select("word").distinct()
+    if (asked.agg(F.sum(F.octet_length("word") + 16)).first()[0] or 0) <= ASKED_BYTES:
+        data = data.join(F.broadcast(asked), "word", "left_semi")
+    events = (data.select("word", _micros("emitted_at"), F.lit(0).alias("kind"),
                           F.lit(None).cast("bigint").alias("request_id"),
                           F.lit(None).cast("int").alias("index"))
-              .unionByName(toks.select("word", F.col("asked_at").alias("t"), F.lit(1).alias("kind"),
-                                       F.lit(0).cast("bigint").alias("w"), "request_id", "index")))
-    events = events.withColumn("_tm", F.unix_micros(F.col("t").cast("timestamp")))
-    times = lines.select(F.unix_micros(F.col("emitted_at").cast("timestamp")).alias("_tm"))
-    tagged = order_buckets(events, "_tm", buckets, bounds_from=times)
-    summed = running_sum(tagged, ["word"], ["_tm", "kind"], "w", "_upto",
-                         "_bucket")
+              .unionByName(toks.select("word", _micros("asked_at"), F.lit(1).alias("kind"), "request_id", "index")))
+    tagged = order_buckets(events, "_tm", buckets or _parts(lines, BUCKET_TEXT),
+                           bounds_from=lines.select(_micros("emitted_at")))
+    summed = running_sum(tagged, ["word"], ["_tm", "kind"], (1 - F.col("kind")).cast("bigint"), "_upto",
+                         "_bucket", partitions=_parts(lines, TASK_TEXT))
     return (summed.where(F.col("kind") == 1)
             .select("request_id", "index", "word",
                     F.when(F.col("_upto") > 0, F.col("_upto")).cast("bigint").alias("count")))

@@ -13,7 +13,7 @@ AGGREGATES = {"sum": F.sum, "max": F.max}
 
 def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: str | Column,
                 out_col: str, bucket_col: str | None = None, agg: str = "sum",
-                exclusive: bool = False) -> DataFrame:
+                exclusive: bool = False, partitions: int | None = None) -> DataFrame:
     """Running sum (or max, with ``agg="max"``) of ``value`` per key, in
     ``order_cols`` order; inclusive of the row itself unless ``exclusive``.
 
@@ -23,6 +23,7 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: st
     windows, the bucket totals are summed over the buckets before (a table with
     one row per key and bucket), and the two are joined back. Without it a
     plain window is used, which suits inputs small enough for one task per key.
+    ``partitions`` deals the (key, bucket) windows out to more tasks than usual.
     """
     fn = AGGREGATES[agg]
     val = F.col(value) if isinstance(value, str) else value
@@ -34,7 +35,8 @@ def running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: st
         return df.withColumn(out_col, F.coalesce(running, F.lit(0)) if agg == "sum" else running)
     part = keys + [bucket_col]
     w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    local = df.withColumn("_local_sum", fn(val).over(w_local))
+    dealt = df.repartition(partitions, *part) if partitions else df
+    local = dealt.withColumn("_local_sum", fn(val).over(w_local))
     totals = df.groupBy(*part).agg(fn(val).alias("_bucket_sum"))
     w_prev = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(
         Window.unboundedPreceding, -1)

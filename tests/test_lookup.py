@@ -1,4 +1,7 @@
 import json
+import re
+
+from pyspark.sql import functions as F
 
 from countwise.operators import lookup
 from countwise.operators.counts import word_counts
@@ -69,3 +72,17 @@ def test_lookup_misses(spark, sf001):
     got = sorted(tuple(r) for r in lookup.lookup_misses(reqs, _totals(spark)).collect())
     assert got == [(1, 3, 1), (2, 0, 0)]
     assert_matches_sql(lj.run_lookup_misses(spark, sf001), lj.LOOKUP_MISSES_SQL, sf001)
+
+
+def test_tasks_grow_in_number_with_the_text(spark, monkeypatch, capsys):
+    monkeypatch.setattr(lookup, "TASK_TEXT", 1000)
+    times = F.timestamp_seconds("id").cast("timestamp_ntz")
+    lines = spark.range(2000).select(F.col("id").alias("ordinal"), times.alias("emitted_at"), F.lit("a a b").alias("sentence"))
+    requests = spark.range(0, 2000, 500).select(F.col("id").alias("request_id"), F.lit("words").alias("function"),
+                                                F.lit("a c").alias("args"), times.alias("asked_at"))
+    answers = lookup.lookup_at_time(requests, lines)
+    assert sorted((r.request_id, r.word, r["count"]) for r in answers.collect()) == [
+        row for i in range(0, 2000, 500) for row in ((i, "a", 2 * i + 2), (i, "c", None))]
+    capsys.readouterr()
+    answers.explain()  # 10,000 bytes of text, so the frequent word is dealt out to 11 tasks
+    assert re.search(r"hashpartitioning\(word#\d+, _bucket#\d+, 11\)", capsys.readouterr().out)
