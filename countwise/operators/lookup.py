@@ -173,8 +173,10 @@ def lookup_at_time(requests: DataFrame, lines: DataFrame,
 def received_lines(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """``lines`` (ordinal, emitted_at, sentence) with ``received_at``: a line that comes late is
     received with the newest line before it in feed order."""
-    tagged = order_buckets(lines.select("ordinal", "emitted_at", "sentence"), "ordinal", buckets)
-    return running_sum(tagged, [], ["ordinal"], "emitted_at", "received_at", "_bucket", agg="max").drop("_bucket")
+    tagged = order_buckets(lines.select("ordinal", "emitted_at", "sentence"), "ordinal",
+                           buckets or _parts(lines, BUCKET_TEXT))
+    return running_sum(tagged, [], ["ordinal"], "emitted_at", "received_at", "_bucket", agg="max",
+                       partitions=_parts(lines, BUCKET_TEXT)).drop("_bucket")
 
 
 def late_answer_corrections(requests: DataFrame, lines: DataFrame, buckets: int | None = None) -> DataFrame:
